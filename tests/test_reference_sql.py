@@ -12,8 +12,7 @@ from tubelens import jobs
 from tubelens.oracle import reference_sql
 from tubelens.sources.landing import TABLES
 
-STREAMING = {"video_answers_stream_upsert", "monthly_metrics_stream", "fetch_hour_counts_stream"}
-NAMES = sorted(set(reference_sql.all_queries()) - STREAMING)
+NAMES = sorted(reference_sql.all_queries())
 
 
 def duckdb_rows(folder: str, sql: str):

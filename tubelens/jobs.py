@@ -350,3 +350,30 @@ def platform_monthly_totals(spark, folder):
 
 def category_counts(spark, folder):
     return videos.category_counts(_landing(spark, folder))
+
+
+# ---- streaming ---------------------------------------------------------------------
+
+def _stream_work(spark: SparkSession, job: str) -> tuple[str, str]:
+    """An output folder and a checkpoint folder (below the shared checkpoint root)."""
+    from tubelens.session import checkpoint_root
+    run = uuid.uuid4().hex
+    return _run_folder(spark, job), f"{checkpoint_root(spark)}/{job}/{run}"
+
+
+def video_answers_stream_upsert(spark, folder):
+    from tubelens.streaming.upsert import video_answers_stream_upsert as run
+    out, checkpoint = _stream_work(spark, "video_answers_stream_upsert")
+    return run(spark, folder, f"{out}/video_table", checkpoint)
+
+
+def fetch_hour_counts_stream(spark, folder):
+    from tubelens.streaming.hour_counts import fetch_hour_counts_stream as run
+    out, checkpoint = _stream_work(spark, "fetch_hour_counts_stream")
+    return run(spark, folder, f"{out}/hour_counts", checkpoint)
+
+
+def monthly_metrics_stream(spark, folder):
+    from tubelens.streaming.monthly import monthly_metrics_stream as run
+    out, checkpoint = _stream_work(spark, "monthly_metrics_stream")
+    return run(spark, folder, out)

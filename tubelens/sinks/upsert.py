@@ -20,8 +20,12 @@ BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
 
 
-def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+def _keys(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _bucketed(df: DataFrame, key: str | list[str], buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*_keys(key)), F.lit(buckets)).cast("int"))
 
 
 def read_standing(spark: SparkSession, path: str) -> DataFrame | None:
@@ -32,11 +36,14 @@ def read_standing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def upsert_latest(updates: DataFrame, path: str, key: str, order: str = "fetched_at",
+def upsert_latest(updates: DataFrame, path: str, key: str | list[str], order: str = "fetched_at",
                   buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``updates`` into the table at ``path``: one row per key, largest ``order``."""
+    """Merge ``updates`` into the table at ``path``: one row per key, largest ``order``.
+
+    ``key`` is a column name or a list of them (null key values group together).
+    """
     spark = updates.sparkSession
-    fresh = _bucketed(latest_per_key(updates, [key], order), key, buckets)
+    fresh = _bucketed(latest_per_key(updates, _keys(key), order), key, buckets)
     try:
         stored = spark.read.parquet(path)
     except AnalysisException:
@@ -48,6 +55,6 @@ def upsert_latest(updates: DataFrame, path: str, key: str, order: str = "fetched
     # the semi-join on the partition column prunes untouched bucket folders.
     touched = fresh.select(BUCKET).distinct()
     current = stored.join(F.broadcast(touched), BUCKET, "left_semi")
-    merged = latest_per_key(current.unionByName(fresh), [key], order).checkpoint(eager=True)
+    merged = latest_per_key(current.unionByName(fresh), _keys(key), order).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
