@@ -31,8 +31,9 @@ def test_plan_shape(spark, sf0001, name):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # The long video descriptions are never read.
-    assert "description" not in plan
+    # The long descriptions are never read, except where whole lines are compared.
+    if name != "repeated_lines":
+        assert "description" not in plan
 
 
 def test_flagship_reads_only_needed_leaves(spark, sf0001):
