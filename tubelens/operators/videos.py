@@ -63,7 +63,10 @@ def channel_to_video(landing: Landing) -> DataFrame:
     does not land in a single task.
     """
     processed = current_status(landing).where(F.col("upload_status") == PROCESSED).select("video_id")
-    return listed_pairs(landing).join(processed, "video_id", "left_semi").select("channel_id", "video_id")
+    # Semi-join first, then de-duplicate: the join's hash partitioning on the
+    # video id already satisfies the distinct, so no further shuffle is needed.
+    listed = channel_items(landing).where(F.col("video_id").isNotNull()).select("channel_id", "video_id")
+    return listed.join(processed, "video_id", "left_semi").select("channel_id", "video_id").distinct()
 
 
 # ---- details ----------------------------------------------------------------
