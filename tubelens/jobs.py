@@ -341,7 +341,9 @@ def channel_funnel(spark, folder):
 
 
 def channel_history(spark, folder):
-    return history.channel_history(_landing(spark, folder))
+    landing = _landing(spark, folder)
+    return merge.channel_history_from_cutoff(landing, _middle_landing_time(landing.channel_responses),
+                                             _run_folder(spark, "channel_history"))
 
 
 def platform_monthly_totals(spark, folder):

@@ -117,7 +117,7 @@ def near_miss_requests(landing: Landing) -> DataFrame:
     """
     def norm(c):
         # Leading and trailing white space removed, then Unicode lower case.
-        return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+        return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+\z", ""))
 
     missing = missing_channels(landing).select(
         F.col("channel_id").alias("requested_id"), norm(F.col("channel_id")).alias("key"))

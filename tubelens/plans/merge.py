@@ -115,3 +115,23 @@ def monthly_metrics_merge(landing: Landing, cutoff, folder: str) -> DataFrame:
     merged.write.mode("overwrite").parquet(report_path + "-merged")
     new_state.write.mode("overwrite").parquet(state_path + "-merged")
     return newest_month_first(spark.read.parquet(report_path + "-merged"))
+
+
+# ---- channel history ------------------------------------------------------------
+
+def channel_history_from_cutoff(landing: Landing, cutoff, folder: str) -> DataFrame:
+    """Store the history of lines landed up to ``cutoff``, then append the later lines.
+
+    The append adds new versions and closes each touched channel's previous
+    version; channels without new versions keep their stored rows.  The stored
+    result equals the history built from all lines at once.
+    """
+    from tubelens.operators.history import append_channel_history, channel_history
+
+    spark: SparkSession = landing.channel_requests.sparkSession
+    first, second = f"{folder}/history-0", f"{folder}/history-1"
+    materialize(channel_history(landing.landed_until(cutoff))).write.mode("overwrite").parquet(first)
+    appended = append_channel_history(spark.read.parquet(first),
+                                      landing.landed_after(cutoff).channel_responses)
+    materialize(appended).write.mode("overwrite").parquet(second)
+    return spark.read.parquet(second)

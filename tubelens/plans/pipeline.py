@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tubelens import schemas
 from tubelens.operators.metrics import newest_month_first, report_from_tables
@@ -13,9 +14,16 @@ from tubelens.sinks.tables import read_table, replace_table
 from tubelens.sources.landing import Landing
 
 
+def landing_gaps(landing: Landing) -> DataFrame:
+    """Every reason the landing is incomplete, as ``kind, id`` rows (one plan, one job)."""
+    pages = playlist_page_gaps(landing).select(
+        F.concat(F.lit("page_"), F.col("problem")).alias("kind"), F.col("playlist_id").alias("id"))
+    return unlanded_requests(landing).unionByName(pages)
+
+
 def landing_is_complete(landing: Landing) -> bool:
     """True when no needed lookup is missing and no playlist page is missing or orphaned."""
-    return unlanded_requests(landing).isEmpty() and playlist_page_gaps(landing).isEmpty()
+    return landing_gaps(landing).isEmpty()
 
 
 def empty_report(spark: SparkSession) -> DataFrame:
