@@ -106,3 +106,30 @@ def test_hour_counts_stream_restart(spark, sf0001):
     q.awaitTermination()
     got = spark.read.parquet(table)
     assert normalised_rows(got.collect()) == normalised_rows(hour_counts(lines).collect())
+
+
+def test_monthly_merge_follows_item_ids_across_channels(spark, tmp_path):
+    """A late status line makes v4 processed for chA; v4's details name item v7, listed by chC.
+
+    The staged video table joins the bridge by the detail item's id, so chC's
+    months change although none of chC's own lines landed late.
+    """
+    import copy
+
+    from tests import landing_rows as rows
+
+    def change(t):
+        late = copy.deepcopy(rows.find(t["status_responses"], "v4"))
+        late["fetched_at"], late["landed_at"] = "2026-11-03T10:00:00Z", "2026-11-03T10:00:05Z"
+        late["response"]["items"][0]["status"]["uploadStatus"] = "processed"
+        t["status_responses"].append(late)
+        detail = rows._video("v4", "Four", "2023-03-02T10:00:00Z", "70", "7", "0", "PT1M")
+        detail["response"]["items"][0]["id"] = "v7"
+        t["video_responses"].append(detail)
+
+    folder = rows.write(str(tmp_path / "landing"), rows.variant(change))
+    lnd = read_landing(spark, folder, fmt="json")
+    got = merge.monthly_metrics_merge(lnd, "2026-11-02T12:00:00Z", fresh())
+    want = metrics.monthly_metrics(lnd)
+    assert ("Alpha", 2023, 3) in {(r.name, r.year, r.month) for r in want.collect()}
+    assert normalised_rows(got.collect()) == normalised_rows(want.collect())
