@@ -162,3 +162,18 @@ def test_no_channel_found_writes_nothing(spark, tmp_path):
     counts = {r.table: r.row_count for r in extract.extract_tables(spark, lnd, target).collect()}
     assert counts == {"channel_data": 0, "video_data": 0, "channel_to_video": 0}
     assert not (tmp_path / "out").exists()
+
+
+def test_category_trends_compare_with_previous_month(spark, tmp_path):
+    def change(t):
+        for vid, category in [("v1", "10"), ("v2", "10"), ("v3", "10"), ("v5", "20")]:
+            rows.find(t["video_responses"], vid)["response"]["items"][0]["snippet"]["categoryId"] = category
+    lnd = landing(spark, tmp_path, rows.variant(change))
+    got = {(r.channel_id, r.category_id, r.year, r.month): (r.videos, r.total_views, r.videos_change)
+           for r in videos.channel_category_trends(lnd).collect()}
+    assert {k: v for k, v in got.items() if k[0] == "chA"} == {
+        ("chA", "10", 2023, 1): (2, 1016, None), ("chA", "10", 2023, 2): (1, 400, -1)}
+    # v6 and v8 carry no category; they form one null-category series.
+    assert {k: v for k, v in got.items() if k[0] == "chB"} == {
+        ("chB", "20", 2023, 1): (1, 3000000000, None),
+        ("chB", None, 2022, 12): (1, 50, None), ("chB", None, 2023, 1): (1, 0, 0)}

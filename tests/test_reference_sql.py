@@ -1,4 +1,8 @@
-"""Each job equals its reference SQL (DuckDB over the same landing) at sf0.01."""
+"""Each job equals its reference SQL (DuckDB over the same landing).
+
+Checked at sf0.01 and on the odd landing, whose tables hold nulls, repeated
+lines and repeated keys.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from tests.conftest import normalised_rows
+from tests.conftest import data_dir, normalised_rows
 from tubelens import jobs
 from tubelens.oracle import reference_sql
 from tubelens.sources.landing import TABLES
@@ -23,10 +27,12 @@ def duckdb_rows(folder: str, sql: str):
     return con.execute(sql).fetchall(), [d[0] for d in con.description]
 
 
+@pytest.mark.parametrize("landing", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, sf001, name):
-    result = getattr(jobs, name)(spark, sf001)
-    expected, columns = duckdb_rows(sf001, reference_sql.query(name))
+def test_job_matches_reference_sql(spark, name, landing):
+    folder = os.path.join(data_dir(), landing)
+    result = getattr(jobs, name)(spark, folder)
+    expected, columns = duckdb_rows(folder, reference_sql.query(name))
     assert result.columns == columns
     got = normalised_rows(result.collect())
     want = normalised_rows(expected)

@@ -354,6 +354,10 @@ def category_counts(spark, folder):
     return videos.category_counts(_landing(spark, folder))
 
 
+def channel_category_trends(spark, folder):
+    return videos.channel_category_trends(_landing(spark, folder))
+
+
 # ---- streaming ---------------------------------------------------------------------
 
 def _stream_work(spark: SparkSession, job: str) -> tuple[str, str]:

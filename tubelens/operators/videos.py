@@ -8,7 +8,7 @@ answer is empty stays in the bridge but has no video row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tubelens.functions.columns import (count_value, day_count, duration_seconds, engagement_rate,
@@ -239,6 +239,27 @@ def category_counts(landing: Landing) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("videos"), F.sum("view_count").alias("total_views")))
 
 
+def channel_category_trends(landing: Landing) -> DataFrame:
+    """Per found channel, category id and publication month: staged videos and views.
+
+    ``videos_change`` is the difference in videos from the previous month in
+    which the same channel published videos of that category (null for its
+    first such month), so growing and fading categories stand out.  Undated
+    videos are left out.  Each staged row carries its own category, and pairs
+    are summed on the video-id join before any channel-keyed step; the window
+    then runs over the small monthly rows only.
+    """
+    dated = (video_rows(staged_answers(landing), keep=("category_id",))
+             .where(F.col("published_at").isNotNull())
+             .select(F.col("id").alias("video_id"), "view_count", "category_id",
+                     F.year("published_at").alias("year"), F.month("published_at").alias("month")))
+    monthly = (channel_to_video(landing).join(dated, "video_id", "inner")
+               .groupBy("channel_id", "category_id", "year", "month")
+               .agg(F.count(F.lit(1)).alias("videos"), F.sum("view_count").alias("total_views")))
+    earlier = Window.partitionBy("channel_id", "category_id").orderBy("year", "month")
+    return monthly.withColumn("videos_change", F.col("videos") - F.lag("videos").over(earlier))
+
+
 WHITESPACE = "[ \\t\\n\\r]"
 
 
