@@ -232,6 +232,11 @@ def channel_data_merge(spark, folder):
                                     _run_folder(spark, "channel_data_merge"))
 
 
+def late_line_impact(spark, folder):
+    landing = _landing(spark, folder)
+    return metrics.late_line_impact(landing, _middle_landing_time(landing.video_responses))
+
+
 def monthly_metrics_merge(spark, folder):
     landing = _landing(spark, folder)
     return merge.monthly_metrics_merge(landing, _middle_landing_time(landing.video_responses),

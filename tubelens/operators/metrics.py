@@ -14,6 +14,8 @@ shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -179,3 +181,35 @@ def top_videos_per_channel(landing: Landing, k: int = 10) -> DataFrame:
             .where(F.col("rank") <= k)
             .select("channel_id", F.col("rank").cast("int").alias("rank"), "video_id", "title",
                     "view_count"))
+
+
+def report_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Report groups whose measures differ between two reports, with both readings.
+
+    ``change`` is ``added`` for a group only the later report has, ``removed``
+    for one only the earlier report has and ``changed`` otherwise.  Measures
+    are compared null-safely.  Both sides are aggregated reports, so the full
+    outer join on the group key is small whatever the size of the landing.
+    """
+    keys = ["name", "year", "month"]
+    before = earlier.select(*keys, *[F.col(m).alias(f"{m}_before") for m in MEASURES])
+    after = later.select(*keys, *[F.col(m).alias(f"{m}_after") for m in MEASURES])
+    differs = reduce(lambda a, b: a | b,
+                     [~F.col(f"{m}_before").eqNullSafe(F.col(f"{m}_after")) for m in MEASURES])
+    change = (F.when(F.col("number_of_videos_before").isNull(), F.lit("added"))
+              .when(F.col("number_of_videos_after").isNull(), F.lit("removed"))
+              .otherwise(F.lit("changed")))
+    return (before.join(after, keys, "full_outer").where(differs)
+            .select(*keys, change.alias("change"),
+                    *[f"{m}_{side}" for m in MEASURES for side in ("before", "after")]))
+
+
+def late_line_impact(landing: Landing, cutoff) -> DataFrame:
+    """Report groups a run at ``cutoff`` would have reported differently.
+
+    Compares the report over the lines landed up to ``cutoff`` with the report
+    over the whole landing, newest month first: the groups that late lines
+    (retries, late pages, late details) added, removed or changed.
+    """
+    earlier = monthly_metrics(landing.landed_until(cutoff))
+    return newest_month_first(report_changes(earlier, monthly_metrics(landing)))
