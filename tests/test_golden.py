@@ -177,3 +177,17 @@ def test_category_trends_compare_with_previous_month(spark, tmp_path):
     assert {k: v for k, v in got.items() if k[0] == "chB"} == {
         ("chB", "20", 2023, 1): (1, 3000000000, None),
         ("chB", None, 2022, 12): (1, 50, None), ("chB", None, 2023, 1): (1, 0, 0)}
+
+
+def test_rising_videos_count_at_least_one_day(spark, tmp_path):
+    import datetime as dt
+
+    def change(t):
+        snippet = lambda vid: rows.find(t["video_responses"], vid)["response"]["items"][0]["snippet"]
+        snippet("v2")["publishedAt"] = "2026-11-02T09:00:00Z"   # the fetch day: age 0
+        snippet("v3")["publishedAt"] = "2026-11-05T00:00:00Z"   # after the fetch: age -3
+    lnd = landing(spark, tmp_path, rows.variant(change))
+    got = [(r.rank, r.video_id, r.age_days, r.views_per_day)
+           for r in metrics.rising_videos(lnd).where("channel_id = 'chA'").orderBy("rank").collect()]
+    v1_age = (dt.date(2026, 11, 2) - dt.date(2023, 1, 5)).days
+    assert got == [(1, "v3", -3, 400.0), (2, "v2", 0, 16.0), (3, "v1", v1_age, 1000 / v1_age)]

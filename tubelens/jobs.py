@@ -273,6 +273,10 @@ def top_videos_per_channel(spark, folder):
     return metrics.top_videos_per_channel(_landing(spark, folder))
 
 
+def rising_videos(spark, folder):
+    return metrics.rising_videos(_landing(spark, folder))
+
+
 def yearly_metrics(spark, folder):
     return metrics.yearly_metrics(_landing(spark, folder))
 

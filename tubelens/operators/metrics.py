@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tubelens.functions.columns import mean_rate, rate_thousandths
 from tubelens.operators.channels import channel_data
-from tubelens.operators.videos import channel_to_video, channel_video_detail, video_data
+from tubelens.operators.videos import (channel_to_video, channel_video_detail, staged_answers,
+                                       video_data, video_rows)
 from tubelens.sources.landing import Landing
 
 MEASURES = ("number_of_videos", "total_view_count", "engagement_rate")
@@ -213,3 +214,30 @@ def late_line_impact(landing: Landing, cutoff) -> DataFrame:
     """
     earlier = monthly_metrics(landing.landed_until(cutoff))
     return newest_month_first(report_changes(earlier, monthly_metrics(landing)))
+
+
+def rising_videos(landing: Landing, k: int = 10) -> DataFrame:
+    """The k staged videos of each channel with the most views per day since publication.
+
+    Age is counted in whole days from the publication date to the day (UTC)
+    of the current detail answer's fetch, and at least one day, so a video
+    fetched on its publication day has its views as its rate.  Both day
+    numbers are epoch days, so the session time zone does not matter.  Ties
+    go to the smaller video id.  As in ``top_videos_per_channel``, the
+    ``row_number() <= k`` filter lets Spark keep only the top k per partition
+    before the channel-keyed shuffle.
+    """
+    rows = (video_rows(staged_answers(landing), keep=("fetched_at",))
+            .where(F.col("view_count").isNotNull() & F.col("published_at").isNotNull())
+            .select(F.col("id").alias("video_id"), "title", "view_count",
+                    (F.floor(F.unix_seconds("fetched_at") / 86400) - F.unix_date("published_at"))
+                    .cast("bigint").alias("age_days")))
+    rated = (channel_to_video(landing).join(rows, "video_id", "inner")
+             .withColumn("views_per_day",
+                         F.col("view_count") / F.greatest(F.col("age_days"), F.lit(1))))
+    w = Window.partitionBy("channel_id").orderBy(F.col("views_per_day").desc(), F.col("video_id").asc())
+    return (rated.select("channel_id", "video_id", "title", "view_count", "age_days", "views_per_day",
+                         F.row_number().over(w).alias("rank"))
+            .where(F.col("rank") <= k)
+            .select("channel_id", F.col("rank").cast("int").alias("rank"), "video_id", "title",
+                    "view_count", "age_days", "views_per_day"))
