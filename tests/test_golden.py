@@ -191,3 +191,21 @@ def test_rising_videos_count_at_least_one_day(spark, tmp_path):
            for r in metrics.rising_videos(lnd).where("channel_id = 'chA'").orderBy("rank").collect()]
     v1_age = (dt.date(2026, 11, 2) - dt.date(2023, 1, 5)).days
     assert got == [(1, "v3", -3, 400.0), (2, "v2", 0, 16.0), (3, "v1", v1_age, 1000 / v1_age)]
+
+
+def test_duration_bands_edges_and_missing_duration(spark, tmp_path):
+    def change(t):
+        item = lambda vid: rows.find(t["video_responses"], vid)["response"]["items"][0]
+        item("v1")["contentDetails"]["duration"] = "PT20M1S"    # 1201 s
+        item("v2")["contentDetails"]["duration"] = "PT4M"       # 240 s
+        item("v3")["contentDetails"]["duration"] = "PT20M"      # 1200 s
+        del item("v6")["contentDetails"]["duration"]
+    lnd = landing(spark, tmp_path, rows.variant(change))
+    got = {(r.channel_id, r.band): (r.videos, r.total_views,
+                                    None if r.engagement_rate is None else round(r.engagement_rate, 12))
+           for r in metrics.duration_band_engagement(lnd).collect()}
+    assert {k: v for k, v in got.items() if k[0] != "chC"} == {
+        ("chA", "over_20_min"): (1, 1000, 0.11),
+        ("chA", "4_to_20_min"): (2, 416, round(0.569 / 2, 12)),
+        ("chB", "over_20_min"): (2, 3000000050, round(0.111 / 2, 12)),
+        ("chB", None): (1, 0, None)}

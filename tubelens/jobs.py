@@ -277,6 +277,10 @@ def rising_videos(spark, folder):
     return metrics.rising_videos(_landing(spark, folder))
 
 
+def duration_band_engagement(spark, folder):
+    return metrics.duration_band_engagement(_landing(spark, folder))
+
+
 def yearly_metrics(spark, folder):
     return metrics.yearly_metrics(_landing(spark, folder))
 

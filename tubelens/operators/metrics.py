@@ -241,3 +241,31 @@ def rising_videos(landing: Landing, k: int = 10) -> DataFrame:
             .where(F.col("rank") <= k)
             .select("channel_id", F.col("rank").cast("int").alias("rank"), "video_id", "title",
                     "view_count", "age_days", "views_per_day"))
+
+
+# Duration bands in seconds: under 4 minutes, 4 to 20 minutes, over 20 minutes.
+SHORT_SECONDS, LONG_SECONDS = 240, 1200
+
+
+def duration_band_engagement(landing: Landing) -> DataFrame:
+    """Per found channel and duration band: staged videos, their views and mean engagement.
+
+    Bands are ``under_4_min`` (< 240 s), ``4_to_20_min`` (240 to 1200 s) and
+    ``over_20_min`` (> 1200 s), by the duration rule of the video table; a
+    video without a duration has a null band.  The mean is the report's
+    exact mean of rounded thousandths.  The grouping is partial-aggregated
+    before its shuffle, so the very large channel sends one row per band and
+    task.
+    """
+    seconds = F.col("duration")
+    band = (F.when(seconds < SHORT_SECONDS, F.lit("under_4_min"))
+            .when(seconds <= LONG_SECONDS, F.lit("4_to_20_min"))
+            .when(seconds > LONG_SECONDS, F.lit("over_20_min")))
+    m = rate_thousandths(F.col("like_count"), F.col("comment_count"), F.col("view_count"))
+    return (channel_video_detail(landing)
+            .select("channel_id", band.alias("band"), "view_count", m.alias("m"))
+            .groupBy("channel_id", "band")
+            .agg(F.count(F.lit(1)).alias("videos"), F.sum("view_count").alias("total_views"),
+                 F.sum("m").alias("sum_m"), F.count("m").alias("count_m"))
+            .select("channel_id", "band", "videos", "total_views",
+                    mean_rate(F.col("sum_m"), F.col("count_m")).alias("engagement_rate")))
