@@ -209,3 +209,15 @@ def test_duration_bands_edges_and_missing_duration(spark, tmp_path):
         ("chA", "4_to_20_min"): (2, 416, round(0.569 / 2, 12)),
         ("chB", "over_20_min"): (2, 3000000050, round(0.111 / 2, 12)),
         ("chB", None): (1, 0, None)}
+
+
+def test_publish_weekday_uses_iso_day_numbers(spark, tmp_path):
+    import datetime as dt
+
+    got = {r.weekday: (r.videos, r.total_views, r.engagement_rate)
+           for r in metrics.publish_weekday_engagement(landing(spark, tmp_path))
+           .where("channel_id = 'chA'").collect()}
+    want = {dt.date(2023, 1, 5).isoweekday(): (1, 1000, 0.11),
+            dt.date(2023, 1, 31).isoweekday(): (1, 16, 0.062),
+            dt.date(2023, 2, 1).isoweekday(): (1, 400, 0.507)}
+    assert got == want

@@ -281,6 +281,10 @@ def duration_band_engagement(spark, folder):
     return metrics.duration_band_engagement(_landing(spark, folder))
 
 
+def publish_weekday_engagement(spark, folder):
+    return metrics.publish_weekday_engagement(_landing(spark, folder))
+
+
 def yearly_metrics(spark, folder):
     return metrics.yearly_metrics(_landing(spark, folder))
 

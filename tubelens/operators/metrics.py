@@ -269,3 +269,22 @@ def duration_band_engagement(landing: Landing) -> DataFrame:
                  F.sum("m").alias("sum_m"), F.count("m").alias("count_m"))
             .select("channel_id", "band", "videos", "total_views",
                     mean_rate(F.col("sum_m"), F.col("count_m")).alias("engagement_rate")))
+
+
+def publish_weekday_engagement(landing: Landing) -> DataFrame:
+    """Per found channel and weekday of publication: staged videos, views and mean engagement.
+
+    ``weekday`` is the ISO day number of the publication date (1 = Monday,
+    7 = Sunday); undated videos are left out.  The mean is the report's exact
+    mean of rounded thousandths, and the grouping is partial-aggregated
+    before its shuffle.
+    """
+    m = rate_thousandths(F.col("like_count"), F.col("comment_count"), F.col("view_count"))
+    return (channel_video_detail(landing).where(F.col("published_at").isNotNull())
+            .select("channel_id", (F.weekday("published_at") + 1).alias("weekday"),
+                    "view_count", m.alias("m"))
+            .groupBy("channel_id", "weekday")
+            .agg(F.count(F.lit(1)).alias("videos"), F.sum("view_count").alias("total_views"),
+                 F.sum("m").alias("sum_m"), F.count("m").alias("count_m"))
+            .select("channel_id", "weekday", "videos", "total_views",
+                    mean_rate(F.col("sum_m"), F.col("count_m")).alias("engagement_rate")))
