@@ -12,12 +12,13 @@ get their row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tubelens.llm.text import let, text_key, words
+from tubelens.llm.text import WORD_GAP, let, lower_ascii, text_key, words
 
 WINDOW = 10
+STRETCH = 64
 
 # Windows up to this number go to every task (some 300 bytes each); a larger
 # set is joined by shuffling.
@@ -25,43 +26,54 @@ BROADCAST_WINDOWS = 1_000_000
 
 
 def benchmark_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Distinct windows of ``items`` (item_id, text): hash, words joined, length, item ids."""
-    listed = items.select(F.col("item_id").cast("string").alias("item"), words(F.col("text")).alias("w"))
+    """Distinct windows of ``items`` (item_id, text): hash, passage (its words), length, items (ids)."""
+    listed = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"),
+                          words(F.col("text")).alias("w"))
     listed = listed.where(F.size("w") > 0).withColumn("length", F.least(F.size("w"), F.lit(window)))
     starts = listed.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("w") - F.col("length") + 1)))
     cut = starts.select("item", "length", F.slice("w", F.col("start"), F.col("length")).alias("w"))
-    hashed = F.xxhash64(F.transform("w", lambda word: F.xxhash64(word)))
-    return (cut.groupBy(hashed.alias("hash"), F.array_join("w", " ").alias("passage"), "length")
-            .agg(F.collect_set(F.coalesce("item", F.lit(""))).alias("items")))
+    return (cut.groupBy(F.xxhash64(word_hashes("w")).alias("hash"), passage("w").alias("passage"), "length")
+            .agg(F.sort_array(F.collect_set("item")).alias("items")))
+
+
+def word_hashes(found: str) -> Column:
+    """Hashes that ignore case; they may take accented capitals as equal, ``passage`` does not."""
+    return F.transform(found, lambda word: F.xxhash64(F.lower(word)))
+
+
+def passage(found: str | Column) -> Column:
+    return lower_ascii(F.array_join(found, " "))
 
 
 def find_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per contaminated text: its key, the hit ranges [start, end) in words, and the item ids.
 
-    Ranges are sorted and may overlap.
+    Ranges are sorted and may overlap.  Texts are scanned in stretches of
+    ``STRETCH`` words, so that a row per window carries few words along, and a
+    hash that is found is verified on the spot.
     """
     found = benchmark_windows(items, window).checkpoint()
     lengths = [row[0] for row in found.select("length").distinct().orderBy("length").collect()] or [window]
     if found.count() <= BROADCAST_WINDOWS:
         found = F.broadcast(found)
-
-    def hashes(word_hashes):
-        return F.flatten(F.transform(F.sequence(F.lit(1), F.size(word_hashes)), lambda i: F.array(
-            *[F.xxhash64(F.slice(word_hashes, i, F.lit(n))) for n in lengths])))
-
-    scanned = docs.select(text_key(F.col("text")).alias("key"), words(F.col("text")).alias("w"))
-    scanned = scanned.where(F.size("w") > 0).withColumn(
-        "hashes", let(F.transform("w", lambda word: F.xxhash64(word)), hashes))
-    windows = scanned.select("key", "w", F.posexplode_outer("hashes").alias("at", "hash"))
-    start = F.floor(F.col("at") / len(lengths)).cast("int")
-    hits = (windows.join(found, "hash").withColumn("start", start)
-            .where(F.array_join(F.slice("w", F.col("start") + 1, F.col("length")), " ") == F.col("passage")))
+    texts = docs.select(text_key(F.col("text")).alias("key"), words(F.col("text")).alias("w")).where(F.size("w") > 0)
+    cut = let(F.col("w"), lambda w: F.transform(F.sequence(F.lit(0), F.size(w) - 1, F.lit(STRETCH)), lambda at: F.struct(
+        at.alias("at"), F.slice(w, at + 1, F.lit(STRETCH + window - 1)).alias("w"))))
+    stretches = texts.select("key", F.explode(cut).alias("s"))
+    hashed = stretches.select("key", "s.at", "s.w", word_hashes("s.w").alias("hashes"))
+    starts = hashed.select("*", F.explode(F.sequence(F.lit(1), F.least(F.size("w"), F.lit(STRETCH)))).alias("i"))
+    windows = starts.withColumn("n", F.explode(F.array(*map(F.lit, lengths))) if len(lengths) > 1 else F.lit(lengths[0]))
+    windows = windows.where(F.col("i") + F.col("n") - 1 <= F.size("w")).select(
+        "key", "at", "w", "i", F.xxhash64(F.slice("hashes", F.col("i"), F.col("n"))).alias("hash"))
+    hits = windows.join(found, "hash").where(
+        passage(F.slice("w", F.col("i"), F.col("length"))) == F.col("passage"))
+    start = F.col("at") + F.col("i") - 1
     return hits.groupBy("key").agg(
-        F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("ranges"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+        F.sort_array(F.collect_set(F.struct(start.alias("start"), (start + F.col("length")).alias("end")))).alias("ranges"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
 
 
-def covered_words(ranges) -> F.Column:
+def covered_words(ranges: Column) -> Column:
     """Number of words inside any of the sorted ranges."""
     zero = F.struct(F.lit(0).alias("words"), F.lit(0).alias("end"))
     return F.coalesce(F.aggregate(ranges, zero, lambda a, r: F.struct(
@@ -91,7 +103,8 @@ def cut_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Dat
     """``docs`` with the hit words cut out of ``text``, each with the characters up to the next word."""
     hits = find_hits(docs, items, window).select(F.col("key").alias("_hit_key"), F.col("ranges").alias("_ranges"))
     joined = docs.join(hits, text_key(docs["text"]) == F.col("_hit_key"), "left")
-    word, gap = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
+    gap = WORD_GAP[:-1] + "*"
+    word = WORD_GAP.replace("[", "[^", 1)
     pieces = F.regexp_extract_all(F.col("text"), F.lit(word + gap), F.lit(0))
     kept = F.filter(pieces, lambda piece, i: ~F.exists(
         "_ranges", lambda r: (r["start"] <= i) & (i < r["end"])))

@@ -20,8 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tubelens.llm.text import space_separated
+
 BUCKETS = 1024
-WORD = r"[^\x20\x09-\x0D]+"
 
 
 def cyclic_weights(weights: tuple[float, ...] = (3.0, 1.0, 2.0)):
@@ -60,9 +61,9 @@ def mix(docs: DataFrame, weight=None, budget_share: float = 1.5, max_epochs: flo
     ``_taken`` is the number of words the mix takes from the document, repeats
     counted.  ``weight`` maps a source's rank to its weight.
     """
-    order = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
+    order = F.xxhash64(F.lit(seed), F.col("doc_id"))
     sized = docs.withColumns({
-        "_size": F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long"),
+        "_size": space_separated(F.col("text")),
         "_order": order,
         "_bucket": F.pmod(F.shiftright(order, 40), F.lit(BUCKETS)).cast("int"),
     })

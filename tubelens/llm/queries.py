@@ -9,10 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tubelens.llm import contamination, mixing
+from tubelens.llm import contamination, mixing, toxicity
+from tubelens.llm import personal_data as personal
 from tubelens.llm.text import read_table
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    found = personal.personal_data(read_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal.spelled(F.col("found")), 256).alias("base_sha256"),
+                        personal.spelled(F.col("spans")).alias("spans"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     report = contamination.contamination_report(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -20,7 +29,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                          F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
 
 
+def held_out_rows(doc_id: str = "doc_id"):
+    """A third of all ids, kept away from fitting."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.fit(docs, read_table(spark, folder, "labels").where(~held_out_rows()))
+    return toxicity.score_documents(docs, model).select(
+        "doc_id", held_out_rows().alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    mixed = mixing.mix(read_table(spark, folder, "documents"))
+    mixed = mixing.mix(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
     return mixed.select("doc_id", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
                         F.col("_target").alias("target"), F.col("_taken").alias("taken"), "source")

@@ -9,17 +9,29 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Everything in ASCII but digits and letters separates words; every character
 # outside ASCII belongs to a word.
-WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z lower-cased and every other letter as it is."""
+    return F.translate(text, UPPER, UPPER.lower())
+
+
 def words(text: Column) -> Column:
-    """The words of a text with A-Z lower-cased; none for null."""
-    parts = F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower()), WORD_GAP)
-    return F.filter(parts, lambda word: word != "")
+    """The words of a text in their own case; none for null."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_GAP), "")
+
+
+def space_separated(text: Column) -> Column:
+    """Number of stretches without white space (space, tab, line and page ends); 0 for null."""
+    text = F.coalesce(text, F.lit(""))
+    for space in "\t\n\x0b\x0c\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.size(F.array_remove(F.split(text, " "), "")).cast("long")
 
 
 def text_key(text: Column) -> Column:
