@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tubelens.llm import contamination, mixing, toxicity
+from tubelens.llm import contamination, licences, mixing, neighbours, toxicity
+from tubelens.llm import main_text as pages
+from tubelens.llm import near_copies as copies
 from tubelens.llm import personal_data as personal
 from tubelens.llm.text import read_table
 
@@ -46,3 +48,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
     return mixed.select("doc_id", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
                         F.col("_target").alias("target"), F.col("_taken").alias("taken"), "source")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every twentieth id asks for its 20 nearest other vectors."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    return copies.near_copies(read_table(spark, folder, "documents"))
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return licences.scan_licences(read_table(spark, folder, "documents"), licences.known_licences(spark))
