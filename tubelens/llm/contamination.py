@@ -96,7 +96,7 @@ def contamination_report(docs: DataFrame, items: DataFrame, window: int = WINDOW
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window; columns stay as they are."""
     hits = find_hits(docs, items, window).select(F.col("key").alias("_hit_key"))
-    return docs.join(hits, text_key(docs["text"]) == F.col("_hit_key"), "left_anti")
+    return docs.join(hits, text_key(docs["text"]) == F.col("_hit_key"), "left_anti").select(*docs.columns)
 
 
 def cut_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tubelens.llm import contamination, licences, mixing, neighbours, toxicity
+from tubelens.llm import contamination, licences, lines, mixing, neighbours, toxicity
 from tubelens.llm import main_text as pages
 from tubelens.llm import near_copies as copies
 from tubelens.llm import personal_data as personal
@@ -65,3 +65,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     return licences.scan_licences(read_table(spark, folder, "documents"), licences.known_licences(spark))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
