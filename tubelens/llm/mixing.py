@@ -49,7 +49,8 @@ def source_targets(totals: DataFrame, weight, budget_share: float, max_epochs: f
     weights = F.sum("_weight").over(everything) - F.coalesce(F.sum("_weight").over(before), F.lit(0.0))
     levels = ranked.withColumn("_level", left / weights)
     fits = F.col("_level") * F.col("_weight") <= F.col("_cap")
-    level = F.min(F.when(fits, F.col("_level"))).over(everything)
+    # Behind the first one that fits, levels only get lower.
+    level = F.max(F.when(fits, F.col("_level"))).over(everything)
     target = F.least(F.col("_cap"), F.coalesce(level * F.col("_weight"), F.col("_cap")))
     return levels.select("source", "source_size", target.alias("target"))
 
