@@ -4,9 +4,10 @@ An exact set-similarity join over the lines' distinct words.  Words are ordered
 by rarity, so that two lines with a Jaccard similarity of 0.8 share a word in
 their short prefixes of rare words.  Lines with the same words are one node,
 which stands where it occurs first.  Every node first meets the earliest node
-of each of its prefix words, which settles most members of large groups; only
-the rest meets all earlier nodes.  Length and positional filters cut the pairs,
-and the words of the remaining ones are compared.
+of each of its two rarest words, which settles most members of large groups; only the
+rest meets all earlier nodes.  Length, positional and parity filters cut the
+pairs, and the words of the remaining ones are compared.  Words stand as 32-bit
+hashes throughout.
 
 A line is removed if any earlier line (by doc_id and position) matches it,
 whether that one stays or not.  Lines of fewer than ``LEAST_WORDS`` distinct
@@ -32,11 +33,11 @@ def split_lines(docs: DataFrame) -> DataFrame:
 
 
 def word_set(content: Column) -> Column:
-    return F.array_distinct(F.transform(words(F.lower(content)), lambda word: F.xxhash64(word)))
+    return F.array_distinct(F.transform(words(F.lower(content)), lambda word: F.hash(word)))
 
 
 def bucket(word: Column) -> Column:
-    return F.pmod(word, F.lit(BUCKETS)).cast("int")
+    return F.pmod(word, F.lit(BUCKETS))
 
 
 def word_frequencies(lines: DataFrame) -> bytes:
@@ -63,15 +64,13 @@ def needed(a: Column, b: Column, similarity: float) -> Column:
     return F.ceil((a + b) * F.lit(similarity / (1 + similarity)) - 1e-9)
 
 
-def parities(found: Column) -> Column:
-    """Two words of 64 bits, each bit the parity of how many words of the set fall on it.
+def parity(found: Column) -> Column:
+    """64 bits, each the parity of how many words of the set fall on it.
 
     Where two sets' parities differ, at least one word is in only one of them.
     """
-    def bits(shift: int) -> Column:
-        return F.aggregate(found, F.lit(0).cast("long"), lambda seen, word: seen.bitwiseXOR(F.call_function(
-            "shiftleft", F.lit(1).cast("long"), F.shiftright(word, shift).bitwiseAND(F.lit(63)).cast("int"))))
-    return F.struct(bits(17).alias("a"), bits(40).alias("b"))
+    return F.aggregate(found, F.lit(0).cast("long"), lambda seen, word: seen.bitwiseXOR(F.call_function(
+        "shiftleft", F.lit(1).cast("long"), F.shiftright(word, 17).bitwiseAND(F.lit(63)))))
 
 
 def could_match(similarity: float) -> Column:
@@ -84,53 +83,51 @@ def could_match(similarity: float) -> Column:
     before = F.least("at", "at0")
     least = needed(F.col("size"), F.col("size0"), similarity)
     apart = F.col("size") + F.col("size0") - 2 * least
-    differ = [F.bit_count(F.col(f"parity.{x}").bitwiseXOR(F.col(f"parity0.{x}"))) <= apart for x in "ab"]
-    return (smaller >= larger * similarity - 1e-9) & (before + rest >= least) & differ[0] & differ[1]
+    differ = F.bit_count(F.col("parity").bitwiseXOR(F.col("parity0")))
+    return (smaller >= larger * similarity - 1e-9) & (before + rest >= least) & (differ <= apart)
 
 
-def matched(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def matched(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     """Nodes (place) of ``pairs`` (place, place0) whose words are similar enough."""
     pairs = pairs.distinct().checkpoint()
     wanted = pairs.select("place").union(pairs.select("place0")).distinct()
-    texts = (lines.select(F.struct("doc_id", "line").alias("place"), "content").join(wanted, "place", "left_semi")
-             .select("place", word_set(F.col("content")).alias("words")).checkpoint())
-    both = (pairs.join(texts, "place")
-            .join(texts.select(F.col("place").alias("place0"), F.col("words").alias("words0")), "place0"))
+    sets = nodes.select("place", "words").join(wanted, "place", "left_semi").checkpoint()
+    both = pairs.join(sets, "place").join(sets.toDF("place0", "words0"), "place0")
     shared = F.size(F.array_intersect("words", "words0"))
-    return both.where(shared >= needed(F.size("words"), F.size("words0"), similarity)).select("place").distinct()
+    return (both.where(shared >= needed(F.size("words"), F.size("words0"), similarity))
+            .select("place").distinct().checkpoint())
+
+
+def entries(nodes: DataFrame, length: Column) -> DataFrame:
+    """A row for each of the first ``length`` words of every node, with what the filters need."""
+    return nodes.select("place", "size", "parity", F.posexplode(F.slice("words", F.lit(1), length)).alias("at", "word"))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The lines to remove: doc_id and line (from 0)."""
     lines = split_lines(docs)
     ordered = by_rarity(word_set(F.col("content")), word_frequencies(lines))
-    sets = lines.select("doc_id", "line", ordered.alias("words"))
-    size = F.size("words")
-    prefix = size - F.ceil(size * F.lit(similarity) - 1e-9).cast("int") + 1
-    compact = sets.select(F.struct("doc_id", "line").alias("place"), F.xxhash64("words").alias("set"),
-                          size.alias("size"), parities(F.col("words")).alias("parity"), F.slice("words", F.lit(1), prefix).alias("prefix")).checkpoint().where(F.col("size") >= LEAST_WORDS)
-    firsts = compact.groupBy("set").agg(F.min("place").alias("first"))
-    nodes = compact.join(firsts, "set").where(F.col("place") == F.col("first"))
-    entries = nodes.select("place", "size", "parity", F.posexplode("prefix").alias("at", "word"))
-
-    heads = entries.groupBy("word").agg(
-        F.min(F.struct(F.col("place").alias("place0"), F.col("size").alias("size0"), F.col("at").alias("at0"),
-                       F.col("parity").alias("parity0"))).alias("h"),
-        F.count("*").alias("nodes")).where("nodes > 1").select("word", "h.*")
-    shared = entries.join(heads.select("word"), "word", "left_semi").checkpoint()
-    with_head = shared.join(heads, "word").where((F.col("place0") < F.col("place")) & could_match(similarity))
-    settled = matched(with_head.select("place", "place0"), lines, similarity).checkpoint()
-
-    open_entries = shared.join(settled, "place", "left_anti")
-    earlier = shared.select("word", F.col("place").alias("place0"), F.col("size").alias("size0"), F.col("at").alias("at0"),
-                            F.col("parity").alias("parity0"))
-    rest = open_entries.join(earlier, "word").where((F.col("place0") < F.col("place")) & could_match(similarity))
-    tried = with_head.select("place", "place0")
-    late = matched(rest.select("place", "place0").join(tried, ["place", "place0"], "left_anti"), lines, similarity)
+    sets = lines.select(F.struct("doc_id", "line").alias("place"), ordered.alias("words")).checkpoint()
+    sets = sets.where(F.size("words") >= LEAST_WORDS).withColumn("set", F.xxhash64("words"))
+    firsts = sets.groupBy("set").agg(F.min("place").alias("first"))
+    nodes = (sets.join(firsts.select(F.col("first").alias("place")), "place", "left_semi")
+             .select("place", "words", F.size("words").alias("size"), parity(F.col("words")).alias("parity")))
+    prefix = F.col("size") - F.ceil(F.col("size") * F.lit(similarity) - 1e-9).cast("int") + 1
+    earlier = F.struct(*[F.col(name).alias(f"{name}0") for name in ("place", "size", "at", "parity")])
+
+    rarest = entries(nodes, F.lit(2))
+    heads = rarest.groupBy("word").agg(F.min(earlier).alias("head"), F.count("*").alias("nodes"))
+    with_head = rarest.join(heads.where("nodes > 1").select("word", "head.*"), "word")
+    likely = with_head.where((F.col("place0") < F.col("place")) & could_match(similarity))
+    settled = matched(likely.select("place", "place0"), nodes, similarity)
+
+    rest = entries(nodes.join(settled, "place", "left_anti"), prefix).join(
+        entries(nodes, prefix).select("word", earlier.alias("e")).select("word", "e.*"), "word")
+    late = matched(rest.where((F.col("place0") < F.col("place")) & could_match(similarity)).select("place", "place0"),
+                   nodes, similarity)
 
     near = settled.union(late).select(F.col("place").alias("first"), F.lit(True).alias("near"))
-    sets_to_drop = firsts.join(near, "first", "left")
-    return (compact.select("place", "set").join(sets_to_drop, "set")
+    return (sets.select("place", "set").join(firsts.join(near, "first", "left"), "set")
             .where(F.col("near").isNotNull() | (F.col("place") != F.col("first"))).select("place.*"))
 
 
