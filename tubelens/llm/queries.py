@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tubelens.llm import contamination, licences, lines, mixing, neighbours, toxicity
+from tubelens.llm import contamination, licences, lines, mixing, neighbours, repeats, toxicity
 from tubelens.llm import main_text as pages
 from tubelens.llm import near_copies as copies
 from tubelens.llm import personal_data as personal
@@ -69,3 +69,9 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return lines.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    kept = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
