@@ -111,7 +111,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     sets = sets.where(F.size("words") >= LEAST_WORDS).withColumn("set", F.xxhash64("words"))
     firsts = sets.groupBy("set").agg(F.min("place").alias("first"))
     nodes = (sets.join(firsts.select(F.col("first").alias("place")), "place", "left_semi")
-             .select("place", "words", F.size("words").alias("size"), parity(F.col("words")).alias("parity")))
+             .select("place", "words", F.size("words").alias("size"), parity(F.col("words")).alias("parity")).checkpoint())
     prefix = F.col("size") - F.ceil(F.col("size") * F.lit(similarity) - 1e-9).cast("int") + 1
     earlier = F.struct(*[F.col(name).alias(f"{name}0") for name in ("place", "size", "at", "parity")])
 
