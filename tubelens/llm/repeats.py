@@ -4,8 +4,8 @@ Every string of ``LENGTH`` bytes is keyed by the smallest hash of its
 ``GRAM``-byte grams.  Neighbouring strings mostly share that key, so a text
 falls into a few dozen stretches per thousand bytes, and equal strings always
 meet under one key.  Only stretches whose key occurs again are cut out and
-brought together; equal stretches become one, and inside the rest the strings
-are told apart by 64-bit fingerprints.  The earliest occurrence (by doc_id,
+brought together; equal stretches count as one, and inside the rest the strings are
+told apart by 64-bit fingerprints.  The earliest occurrence (by doc_id,
 then start) stays, all others are covered.
 
 Texts count as UTF-8 bytes, null as empty; strings never cross documents.
@@ -14,7 +14,6 @@ Texts count as UTF-8 bytes, null as empty; strings never cross documents.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,6 +71,14 @@ def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
             np.isin(lowest[at], values[times > 1]))
 
 
+def digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit fingerprints of the ranges [start, end), from one running sum over the bytes."""
+    powers = np.full(len(data), BASE, dtype=np.uint64).cumprod()
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), (BYTES[data] * powers).cumsum()])
+    back = np.full(len(data) + 1, pow(BASE, -1, 2**64), dtype=np.uint64).cumprod()
+    return ((sums[ends] - sums[starts]) * back[starts]).view(np.int64)
+
+
 def as_bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
@@ -84,7 +91,8 @@ def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(data) >= LENGTH:
                 keys, starts, counts, recurs = stretches(data)
                 rows.append(pd.DataFrame({"doc_id": doc, "key": keys, "start": starts, "starts": counts,
-                                          "recurs": recurs}))
+                                          "recurs": recurs,
+                                          "digest": digests(data, starts, starts + counts + LENGTH - 1)}))
         if rows:
             yield pd.concat(rows)
 
@@ -95,7 +103,7 @@ def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             data = as_bytes(text)
             pieces = [data[r["start"]:r["start"] + r["starts"] + LENGTH - 1] for r in found]
             yield pd.DataFrame({"doc_id": doc, "start": [r["start"] for r in found], "key": [r["key"] for r in found],
-                                "content": pieces, "digest": [hashlib.md5(p).digest() for p in pieces]})
+                                "content": pieces})
 
 
 def later_strings(stretch: pd.DataFrame) -> pd.DataFrame:
@@ -120,21 +128,23 @@ def later_strings(stretch: pd.DataFrame) -> pd.DataFrame:
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Byte ranges [start, end) covered by repeated strings: doc_id, start, end; they may overlap."""
     texts = docs.select("doc_id", "text")
-    found = texts.mapInPandas(keyed, "doc_id long, key long, start int, starts int, recurs boolean")
-    # A string may also repeat inside its own stretch, if the key's gram does.
-    counts = found.groupBy("key").agg(F.count("*").alias("n"), F.max("recurs").alias("recurs"))
-    again = counts.where((F.col("n") > 1) | F.col("recurs")).select("key")
-    listed = found.join(again, "key", "left_semi").groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "start", "starts")).alias("found"))
-    pieces = texts.join(listed, "doc_id").mapInPandas(
-        cut_out, "doc_id long, start int, key long, content binary, digest binary").checkpoint()
+    found = texts.mapInPandas(keyed, "doc_id long, key long, start int, starts int, recurs boolean, digest long")
     place = F.struct("doc_id", "start")
-    firsts = pieces.groupBy("key", "digest").agg(F.min(place).alias("first"))
-    marked = pieces.join(firsts, ["key", "digest"]).withColumn("is_first", place == F.col("first"))
-    copies = marked.where(~F.col("is_first")).select(
-        "doc_id", "start", (F.col("start") + F.octet_length("content")).alias("end"))
+    distinct = found.groupBy("key", "digest", "starts").agg(
+        F.min(place).alias("first"), F.count("*").alias("n"), F.max("recurs").alias("recurs"))
+    copied = distinct.where("n > 1").select("key", "digest", "starts", "first")
+    copies = found.join(copied, ["key", "digest", "starts"]).where(place != F.col("first")).select(
+        "doc_id", "start", (F.col("start") + F.col("starts") + LENGTH - 1).alias("end"))
+
+    # Stretches that differ may still share strings; one whose key's gram recurs may repeat itself.
+    again = distinct.groupBy("key").agg(F.count("*").alias("n"), F.max("recurs").alias("recurs"))
+    listed = (distinct.join(again.where((F.col("n") > 1) | F.col("recurs")).select("key"), "key", "left_semi")
+              .select("first.*", "key", "starts").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("key", "start", "starts")).alias("found")))
+    pieces = texts.join(listed, "doc_id").mapInPandas(
+        cut_out, "doc_id long, start int, key long, content binary").checkpoint()
     tasks = pieces.count() // STRETCHES_PER_TASK + 1
-    inside = (marked.where("is_first").groupBy(F.pmod("key", F.lit(tasks)))
+    inside = (pieces.groupBy(F.pmod("key", F.lit(tasks)))
               .applyInPandas(lambda rows: later_strings(rows), "doc_id long, start int, end int"))
     return copies.union(inside)
 
