@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tubelens.llm.text import words
+from tubelens.llm.text import small_side, words
 
 SIMILARITY = 0.8
 LEAST_WORDS = 5
@@ -91,7 +91,7 @@ def matched(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     """Nodes (place) of ``pairs`` (place, place0) whose words are similar enough."""
     pairs = pairs.distinct().checkpoint()
     wanted = pairs.select("place").union(pairs.select("place0")).distinct()
-    sets = nodes.select("place", "words").join(wanted, "place", "left_semi").checkpoint()
+    sets = nodes.select("place", "words").join(small_side(wanted), "place", "left_semi").checkpoint()
     both = pairs.join(sets, "place").join(sets.toDF("place0", "words0"), "place0")
     shared = F.size(F.array_intersect("words", "words0"))
     return (both.where(shared >= needed(F.size("words"), F.size("words0"), similarity))
@@ -121,7 +121,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     likely = with_head.where((F.col("place0") < F.col("place")) & could_match(similarity))
     settled = matched(likely.select("place", "place0"), nodes, similarity)
 
-    rest = entries(nodes.join(settled, "place", "left_anti"), prefix).join(
+    rest = entries(nodes.join(small_side(settled), "place", "left_anti"), prefix).join(
         entries(nodes, prefix).select("word", earlier.alias("e")).select("word", "e.*"), "word")
     late = matched(rest.where((F.col("place0") < F.col("place")) & could_match(similarity)).select("place", "place0"),
                    nodes, similarity)

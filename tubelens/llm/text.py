@@ -46,3 +46,8 @@ def let(value: Column, body) -> Column:
     element the lambda visits.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def small_side(rows: DataFrame, most: int = 500_000) -> DataFrame:
+    """``rows``, marked for broadcasting if they are counted to be at most ``most``; for narrow rows only."""
+    return F.broadcast(rows) if rows.count() <= most else rows
