@@ -31,7 +31,7 @@ def canonical(text: Column) -> Column:
     for spelling, usual in EQUIVALENT:
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))
     lines = F.split(F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " "), "\n")
-    return F.array_remove(F.transform(lines, F.trim), "")
+    return F.array_remove(F.transform(lines, lambda line: F.trim(line)), "")
 
 
 def digest(canonical_text: Column) -> Column:
