@@ -48,7 +48,7 @@ def test_approx_distinct_tags_within_five_percent(spark, sf001):
         if true == 0:
             assert r.distinct_tags == 0
         else:
-            assert abs(r.distinct_tags - true) <= round(0.05 * true) + 1
+            assert abs(r.distinct_tags - true) <= 0.05 * true
 
 
 def test_heavy_tags_bounds(spark, sf001):

@@ -200,12 +200,11 @@ def near_miss_requests(spark, folder):
     return channels.near_miss_requests(_landing(spark, folder))
 
 
-def union_channel_batches(spark, folder, batches: int = 3):
-    """channel_to_video over a landing read as several batches.
+def union_channel_batches(spark, folder):
+    """channel_to_video over a landing read as two batches.
 
-    The landing is split by ``landed_at`` into ``batches`` consecutive
-    periods, the way separate fetch runs would have delivered it, and the
-    batches are appended back into one landing.
+    The landing is split at its middle ``landed_at``, the way two fetch runs
+    would have delivered it, and the batches are appended back into one landing.
     """
     whole = _landing(spark, folder)
     cuts = [_middle_landing_time(whole.video_responses)]

@@ -151,18 +151,17 @@ def current_answers(landing: Landing) -> DataFrame:
 def repeated_lines(landing: Landing) -> DataFrame:
     """Lines stored more than once, verbatim, per answer table.
 
-    Lines are grouped on their key columns, landing time and a 64-bit hash of
-    the whole answer, so only narrow columns are shuffled.
+    Lines with equal keys and equal ``fetched_at`` are copies of one answer, so
+    the answers themselves are not read.
     """
     frames = []
     for source, table in SOURCE_TABLES.items():
         df = landing.table(table)
         token = F.col("page_token") if source == "playlist" else F.lit(None).cast("string")
         frames.append(df.select(F.lit(source).alias("source"), "request_id",
-                                token.alias("page_token"), "fetched_at", "landed_at",
-                                F.xxhash64("response").alias("answer_hash")))
+                                token.alias("page_token"), "fetched_at", "landed_at"))
     return (_union(frames)
-            .groupBy("source", "request_id", "page_token", "fetched_at", "landed_at", "answer_hash")
+            .groupBy("source", "request_id", "page_token", "fetched_at", "landed_at")
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select("source", "request_id", "page_token", "fetched_at", "copies"))

@@ -28,8 +28,10 @@ def view_count_quantiles(landing: Landing, accuracy: int = 10000) -> DataFrame:
                     F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
 
 
-def approx_distinct_tags(landing: Landing, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct tags on each channel's staged videos (HyperLogLog++).
+def approx_distinct_tags(landing: Landing, precision: int = 14) -> DataFrame:
+    """Estimated number of distinct tags on each channel's staged videos.
+
+    The sketch keeps small sets exact and has 2 ** ``precision`` registers beyond.
 
     Videos are counted exactly from the first position of each exploded tag
     list, so no exact distinct count over the channel is needed.
@@ -39,7 +41,8 @@ def approx_distinct_tags(landing: Landing, rsd: float = 0.01) -> DataFrame:
     exploded = pairs.select("channel_id", F.posexplode_outer("tags").alias("pos", "tag"))
     return (exploded.groupBy("channel_id")
             .agg(F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("videos"),
-                 F.approx_count_distinct("tag", rsd).alias("distinct_tags")))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("tag", precision)), F.lit(0).cast("long"))
+                 .alias("distinct_tags")))
 
 
 SUMMARY_SCHEMA = "tag string, weight long"

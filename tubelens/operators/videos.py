@@ -276,7 +276,9 @@ def title_whitespace_issues(landing: Landing) -> DataFrame:
 
 def duration_day_part_videos(landing: Landing) -> DataFrame:
     """Staged videos whose duration has a non-zero day part, with both readings."""
-    return (staged_answers(landing).where(day_count(F.col("duration_text")) > 0)
+    whole = F.col("duration_text").rlike(
+        r"^P(\d+Y)?(\d+M)?(\d+W)?(\d+D)?(T(?=\d)(\d+H)?(\d+M)?(\d+([.,]\d+)?S)?)?$")
+    return (staged_answers(landing).where(whole & (day_count(F.col("duration_text")) > 0))
             .select(F.col("item_id").alias("video_id"), "duration_text",
                     duration_seconds(F.col("duration_text")).alias("seconds"),
                     full_duration_seconds(F.col("duration_text")).alias("full_seconds")))

@@ -46,7 +46,10 @@ def upsert_latest(updates: DataFrame, path: str, key: str | list[str], order: st
     fresh = _bucketed(latest_per_key(updates, _keys(key), order), key, buckets)
     try:
         stored = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # Any other fault must not pass for a new table, which would be overwritten.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = None
     if stored is None:
         fresh.checkpoint(eager=True).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
