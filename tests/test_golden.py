@@ -221,3 +221,31 @@ def test_publish_weekday_uses_iso_day_numbers(spark, tmp_path):
             dt.date(2023, 1, 31).isoweekday(): (1, 16, 0.062),
             dt.date(2023, 2, 1).isoweekday(): (1, 400, 0.507)}
     assert got == want
+
+
+@pytest.mark.parametrize("inner_id", ["unlisted", "v2"])
+def test_details_count_for_the_video_asked_for(spark, tmp_path, inner_id):
+    """An answer whose item names another video neither loses nor doubles a pair."""
+    def rename(tables):
+        rows.find(tables["video_responses"], "v1")["response"]["items"][0]["id"] = inner_id
+
+    lnd = landing(spark, tmp_path, rows.variant(rename))
+    assert report_rows(metrics.monthly_metrics(lnd)) == expected(GOLDEN_REPORT)
+    pairs = [(r.channel_id, r.video_id) for r in videos.channel_video_detail(lnd).collect()]
+    assert sorted(pairs) == [("chA", "v1"), ("chA", "v2"), ("chA", "v3"), ("chB", "v5"), ("chB", "v6"),
+                             ("chB", "v8"), ("chC", "v7")]
+    stored = pipeline.run(spark, lnd, str(tmp_path / "out"))
+    assert report_rows(stored) == expected(GOLDEN_REPORT)
+
+
+def test_new_channels_per_month(spark, tmp_path):
+    found = metrics.monthly_new_channels(landing(spark, tmp_path)).collect()
+    assert [tuple(r) for r in found] == [(2023, 1, 2), (2022, 12, 1)]
+
+
+def test_upload_gaps(spark, tmp_path):
+    found = {r.channel_id: r for r in metrics.upload_gaps(landing(spark, tmp_path)).collect()}
+    beta, single = found["chB"], found["chC"]
+    assert (beta.upload_days, beta.mean_gap_days, beta.longest_gap_days) == (3, 10.0, 10)
+    assert str(beta.longest_gap_start) == "2022-12-31"
+    assert (single.mean_gap_days, single.longest_gap_days, single.longest_gap_start) == (None, None, None)

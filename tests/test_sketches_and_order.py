@@ -51,31 +51,12 @@ def test_approx_distinct_tags_within_five_percent(spark, sf001):
             assert abs(r.distinct_tags - true) <= 0.05 * true
 
 
-def test_heavy_tags_bounds(spark, sf001):
+def test_heavy_tags_are_exact(spark, sf001):
     lnd = read_landing(spark, sf001)
     n = videos.staged_answers(lnd).count()
     exact = {r.tag: r["count"] for r in _staged_tags(spark, lnd).groupBy("tag").count().collect()}
     got = {r.tag: r.videos for r in sketches.heavy_tags(lnd).collect()}
-    for tag, count in exact.items():
-        if count >= 0.01 * n:
-            assert tag in got
-        if count < 0.009 * n:
-            assert tag not in got
-    for tag, est in got.items():
-        assert exact[tag] - 0.001 * n <= est <= exact[tag]
-
-
-def test_misra_gries_summary_undercounts_by_bounded_amount():
-    import pandas as pd
-    summarise = sketches._misra_gries(3)
-    stream = ["a"] * 50 + ["b"] * 30 + list("cdefghij") * 2 + ["a"] * 10
-    batches = [pd.DataFrame({"tag": stream[i:i + 7]}) for i in range(0, len(stream), 7)]
-    summary = next(summarise(iter(batches))).set_index("tag")["weight"].to_dict()
-    total = len(stream)
-    for tag in set(stream):
-        exact = stream.count(tag)
-        est = summary.get(tag, 0)
-        assert exact - total / 4 <= est <= exact
+    assert got and got == {tag: count for tag, count in exact.items() if count >= 0.01 * n}
 
 
 def walk(pages):

@@ -292,6 +292,14 @@ def monthly_engagement_rank(spark, folder):
     return metrics.monthly_engagement_rank(_landing(spark, folder))
 
 
+def monthly_new_channels(spark, folder):
+    return metrics.monthly_new_channels(_landing(spark, folder))
+
+
+def upload_gaps(spark, folder):
+    return metrics.upload_gaps(_landing(spark, folder))
+
+
 def cumulative_monthly_views(spark, folder):
     return metrics.cumulative_monthly_views(_landing(spark, folder))
 

@@ -1,14 +1,11 @@
-"""Approximate measures that stay bounded in memory on any channel size."""
+"""Quantiles, distinct tags and heavy tags, bounded in memory on any channel size."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tubelens.operators.videos import (channel_to_video, channel_video_detail, staged_answers)
+from tubelens.operators.videos import paired_answers, staged_answers, staged_pairs
 from tubelens.sources.landing import Landing
 
 
@@ -20,7 +17,7 @@ def view_count_quantiles(landing: Landing, accuracy: int = 10000) -> DataFrame:
     one bounded sketch per task, not a sort of its views.  Rank error is at
     most n / ``accuracy``.
     """
-    return (channel_video_detail(landing).where(F.col("view_count").isNotNull())
+    return (staged_pairs(landing).where(F.col("view_count").isNotNull())
             .groupBy("channel_id")
             .agg(F.count(F.lit(1)).alias("videos"),
                  F.percentile_approx("view_count", [0.5, 0.9, 0.99], accuracy).alias("q"))
@@ -36,62 +33,24 @@ def approx_distinct_tags(landing: Landing, precision: int = 14) -> DataFrame:
     Videos are counted exactly from the first position of each exploded tag
     list, so no exact distinct count over the channel is needed.
     """
-    tags = staged_answers(landing).select("video_id", "tags")
-    pairs = channel_to_video(landing).join(tags, "video_id", "inner")
-    exploded = pairs.select("channel_id", F.posexplode_outer("tags").alias("pos", "tag"))
+    exploded = paired_answers(landing).select("channel_id", F.posexplode_outer("tags").alias("pos", "tag"))
     return (exploded.groupBy("channel_id")
             .agg(F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("videos"),
                  F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("tag", precision)), F.lit(0).cast("long"))
                  .alias("distinct_tags")))
 
 
-SUMMARY_SCHEMA = "tag string, weight long"
-
-
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary with at most ``capacity`` counters.
-
-    Each Arrow batch is counted exactly and merged into the running summary;
-    whenever more than ``capacity`` counters exist, the (capacity+1)-th largest
-    count is subtracted from all and non-positive counters dropped.  Every
-    estimate then undercounts by at most (tags seen) / (capacity + 1).
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["tag"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"tag": summary.index.astype(str), "weight": summary.values.astype("int64")})
-
-    return summarise
-
-
-def heavy_tags(landing: Landing, share: float = 0.01, slack: float = 0.001) -> DataFrame:
-    """Tags on at least ``share`` of all staged videos, in one bounded-memory pass.
+def heavy_tags(landing: Landing, share: float = 0.01) -> DataFrame:
+    """Tags on at least ``share`` of all staged videos, with the number of videos carrying them.
 
-    Each partition keeps a Misra-Gries summary (mergeable summaries).  Its
-    capacity is sized from the mean number of distinct tags per video, so the
-    undercount of any tag, summed over all partitions, stays below
-    ``slack`` * N for N staged videos; memory per task depends on that ratio,
-    not on the data size.  Partition summaries are added per tag by an ordinary
-    distributed aggregation.  Estimates never exceed the exact count, so
-    keeping those of at least (share - slack) * N returns every tag with the
-    full share and none below share - slack.
+    Every video adds one null mark to its tags, so a single grouping counts
+    the tags and the videos.  It adds up within tasks first and spills to
+    disk, so no number of tags or videos exhausts memory.
     """
-    staged = staged_answers(landing).select(
-        "video_id", F.array_distinct("tags").alias("tags"))
-    sizes = staged.agg(F.count(F.lit(1)).alias("videos"),
-                       F.sum(F.coalesce(F.size("tags"), F.lit(0))).alias("occurrences")).first()
-    videos, occurrences = int(sizes["videos"]), int(sizes["occurrences"] or 0)
-    if videos == 0:
-        return staged.sparkSession.createDataFrame([], "tag string, videos long")
-    capacity = max(int(occurrences / (slack * videos)) + 1, 1)
-    tags = (staged.select(F.explode("tags").alias("tag"))
-            .where(F.col("tag").isNotNull()))
-    summaries = tags.mapInPandas(_misra_gries(capacity), SUMMARY_SCHEMA)
-    threshold = (share - slack) * videos
-    return (summaries.groupBy("tag").agg(F.sum("weight").cast("bigint").alias("videos"))
-            .where((F.col("videos") > 0) & (F.col("videos") >= F.lit(threshold))))
+    own = F.filter(F.array_distinct("tags"), lambda tag: tag.isNotNull())
+    mark = F.array(F.lit(None).cast("string"))
+    counts = (staged_answers(landing)
+              .select(F.explode(F.when(F.col("tags").isNull(), mark).otherwise(F.concat(own, mark))).alias("tag"))
+              .groupBy("tag").agg(F.count(F.lit(1)).alias("videos")).checkpoint())
+    marks = counts.where(F.col("tag").isNull()).first()
+    return counts.where(F.col("tag").isNotNull() & (F.col("videos") >= share * (marks["videos"] if marks else 0)))

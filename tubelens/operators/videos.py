@@ -129,6 +129,28 @@ def video_data(landing: Landing) -> DataFrame:
     return video_rows(staged_answers(landing))
 
 
+def paired_answers(landing: Landing, how: str = "inner") -> DataFrame:
+    """Channel-video pairs with the current detail answer of the video asked for.
+
+    Details belong to the id they were requested under, whatever id the item
+    inside the answer names, so no pair is lost or doubled.  The join runs on
+    the evenly spread video id; aggregate or rank per channel straight after
+    it, before any join on the channel, and the largest channel never gathers
+    in one task.
+    """
+    return channel_to_video(landing).join(detailed_answers(landing), "video_id", how)
+
+
+def pair_rows(answers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed video fields of each (channel_id, video_id) pair, and the ``keep`` columns."""
+    return video_rows(answers, "video_id", ("channel_id", *keep)).withColumnRenamed("id", "video_id")
+
+
+def staged_pairs(landing: Landing, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per channel-video pair whose video has details."""
+    return pair_rows(paired_answers(landing), keep)
+
+
 def video_scan(landing: Landing) -> DataFrame:
     """Current detail answer time and item count of each processed video with a line."""
     return (processed_videos(landing)
@@ -181,28 +203,18 @@ def channel_bridge(landing: Landing) -> DataFrame:
     return join_channel_bridge(channel_data(landing), channel_to_video(landing))
 
 
-def detail_rows(channels: DataFrame, bridge: DataFrame, videos: DataFrame) -> DataFrame:
-    """One wide row per channel-video pair with channel fields, video fields and rate.
-
-    The pairs meet the video table first, on the evenly spread video id; the
-    result then meets the much smaller channel table.
-    """
-    v = videos.select(F.col("id").alias("video_id"), "title", "published_at", "duration",
-                      "view_count", "like_count", "comment_count")
-    c = channels.select(F.col("id").alias("channel_id"), F.col("name").alias("channel_name"),
-                        F.col("view_count").alias("channel_view_count"))
-    pairs = bridge.select("channel_id", "video_id").join(v, "video_id", "inner")
-    return pairs.join(c, "channel_id", "inner").select(
+def channel_video_detail(landing: Landing) -> DataFrame:
+    """One wide row per channel-video pair with channel fields, video fields and rate."""
+    channels = channel_data(landing).select(
+        F.col("id").alias("channel_id"), F.col("name").alias("channel_name"),
+        F.col("view_count").alias("channel_view_count"))
+    return staged_pairs(landing).join(channels, "channel_id", "inner").select(
         "channel_id", "channel_name", "channel_view_count", "video_id", "title", "published_at",
         "duration", "view_count", "like_count", "comment_count",
         engagement_rate(F.col("like_count"), F.col("comment_count"), F.col("view_count")).alias("rate"),
         F.year("published_at").alias("year"), F.month("published_at").alias("month"))
 
 
-def channel_video_detail(landing: Landing) -> DataFrame:
-    return detail_rows(channel_data(landing), channel_to_video(landing), video_data(landing))
-
-
 # ---- checks and breakdowns over videos --------------------------------------
 
 def upload_status_counts(landing: Landing) -> DataFrame:
@@ -231,11 +243,7 @@ def tag_counts(landing: Landing) -> DataFrame:
 
 def category_counts(landing: Landing) -> DataFrame:
     """Per found channel and category id: staged videos and their total views."""
-    categories = staged_answers(landing).select(F.col("item_id").alias("id"), "category_id")
-    videos = video_data(landing).join(categories, "id", "left").select(
-        F.col("id").alias("video_id"), "view_count", "category_id")
-    return (channel_to_video(landing).join(videos, "video_id", "inner")
-            .groupBy("channel_id", "category_id")
+    return (staged_pairs(landing, keep=("category_id",)).groupBy("channel_id", "category_id")
             .agg(F.count(F.lit(1)).alias("videos"), F.sum("view_count").alias("total_views")))
 
 
@@ -249,12 +257,9 @@ def channel_category_trends(landing: Landing) -> DataFrame:
     are summed on the video-id join before any channel-keyed step; the window
     then runs over the small monthly rows only.
     """
-    dated = (video_rows(staged_answers(landing), keep=("category_id",))
-             .where(F.col("published_at").isNotNull())
-             .select(F.col("id").alias("video_id"), "view_count", "category_id",
-                     F.year("published_at").alias("year"), F.month("published_at").alias("month")))
-    monthly = (channel_to_video(landing).join(dated, "video_id", "inner")
-               .groupBy("channel_id", "category_id", "year", "month")
+    monthly = (staged_pairs(landing, keep=("category_id",)).where(F.col("published_at").isNotNull())
+               .groupBy("channel_id", "category_id", F.year("published_at").alias("year"),
+                        F.month("published_at").alias("month"))
                .agg(F.count(F.lit(1)).alias("videos"), F.sum("view_count").alias("total_views")))
     earlier = Window.partitionBy("channel_id", "category_id").orderBy("year", "month")
     return monthly.withColumn("videos_change", F.col("videos") - F.lag("videos").over(earlier))
@@ -290,11 +295,10 @@ def publish_date_mismatch(landing: Landing) -> DataFrame:
                 .select("channel_id", "video_id",
                         published_date(F.col("listed_published_text")).alias("listing_date"))
                 .where(F.col("listing_date").isNotNull()))
-    details = video_data(landing).where(F.col("published_at").isNotNull()).select(
-        F.col("id").alias("video_id"), F.col("published_at").alias("detail_date"))
-    return (listings.join(details, "video_id", "inner")
+    details = staged_pairs(landing).where(F.col("published_at").isNotNull()).select(
+        "channel_id", "video_id", F.col("published_at").alias("detail_date"))
+    return (listings.join(details, ["channel_id", "video_id"], "inner")
             .where(F.col("listing_date") != F.col("detail_date"))
-            .join(channel_to_video(landing), ["channel_id", "video_id"], "left_semi")
             .groupBy("channel_id", "video_id", "detail_date")
             .agg(F.min("listing_date").alias("listing_date"))
             .select("channel_id", "video_id", "listing_date", "detail_date"))

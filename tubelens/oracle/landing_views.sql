@@ -67,8 +67,8 @@ vd_cur AS (
 vd_staged AS (
   SELECT * FROM vd_cur WHERE item_count > 0 AND video_id IN (SELECT video_id FROM bridge)
 ),
-vid_data AS (
-  SELECT item.id AS id, item.snippet.title AS title,
+vd_rows AS (
+  SELECT video_id, item.id AS id, item.snippet.title AS title,
          TRY_CAST(substr(item.snippet.publishedAt, 1, 10) AS DATE) AS published_at,
          CASE WHEN item.contentDetails.duration IS NULL THEN NULL ELSE
              coalesce(TRY_CAST(nullif(regexp_extract(item.contentDetails.duration, '([0-9]+)H', 1), '') AS BIGINT), 0) * 3600
@@ -80,13 +80,16 @@ vid_data AS (
          CAST(item.statistics.commentCount AS BIGINT) AS comment_count
   FROM vd_staged
 ),
+vid_data AS (
+  SELECT * EXCLUDE (video_id) FROM vd_rows
+),
 detail AS (
   SELECT c.id AS channel_id, c.name AS channel_name, c.view_count AS channel_view_count,
-         v.id AS video_id, v.title, v.published_at, v.duration, v.view_count, v.like_count,
+         v.video_id, v.title, v.published_at, v.duration, v.view_count, v.like_count,
          v.comment_count,
          round_even((v.like_count + v.comment_count) / NULLIF(v.view_count, 0) * 1000, 0) AS m,
          CAST(year(v.published_at) AS INT) AS year, CAST(month(v.published_at) AS INT) AS month
-  FROM ch_data c JOIN bridge b ON c.id = b.channel_id JOIN vid_data v ON v.id = b.video_id
+  FROM ch_data c JOIN bridge b ON c.id = b.channel_id JOIN vd_rows v ON v.video_id = b.video_id
 ),
 report AS (
   SELECT channel_name AS name, year, month, COUNT(*) AS number_of_videos,

@@ -5,22 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tubelens import schemas
 from tubelens.operators.channels import channel_data, found_answers
-from tubelens.operators.videos import channel_to_video, video_data
-from tubelens.sinks.tables import materialize, read_table, row_counts, write_table
+from tubelens.operators.videos import pair_rows, paired_answers
+from tubelens.sinks.tables import materialize, row_counts, write_table
 from tubelens.sources.landing import Landing
 
 STAGED_ORDER = ("channel_data", "video_data", "channel_to_video")
 
 
-def build_tables(landing: Landing) -> dict[str, DataFrame]:
-    """Lazy plans of the three staged tables."""
-    return {
-        "channel_data": channel_data(landing),
-        "video_data": video_data(landing),
-        "channel_to_video": channel_to_video(landing),
-    }
+def videos_of_pairs(pairs: DataFrame) -> DataFrame:
+    """The video table's rows from materialised pairs: one per video with details."""
+    return (pairs.where(F.col("item_count") > 0).dropDuplicates(["video_id"])
+            .select(F.col("item_id").alias("id"), "title", "published_at", "duration",
+                    "view_count", "like_count", "comment_count"))
 
 
 def any_channel_found(landing: Landing) -> bool:
@@ -34,11 +31,15 @@ def stage_tables(landing: Landing, target: str, jdbc_options: dict | None = None
     All three tables are materialised first, so malformed counts (which raise)
     or any other failure stop the job before a single table is dropped.  They
     are then written in the order channel_data, video_data, channel_to_video.
-    Returns the materialised frames.
+    Returns the materialised frames, with the ``pairs`` that the last two come from.
     """
     if not any_channel_found(landing):
         return None
-    tables = {name: materialize(df) for name, df in build_tables(landing).items()}
+    pairs = materialize(pair_rows(paired_answers(landing, "left"), keep=("item_id", "item_count")))
+    tables = {"channel_data": materialize(channel_data(landing)),
+              "video_data": materialize(videos_of_pairs(pairs)),
+              "channel_to_video": pairs.select("channel_id", "video_id"),
+              "pairs": pairs}
     for name in STAGED_ORDER:
         write_table(tables[name], target, name, jdbc_options)
     return tables
@@ -56,12 +57,6 @@ def extract_tables(spark: SparkSession, landing: Landing, target: str,
     return row_counts(spark, target, list(STAGED_ORDER))
 
 
-def read_staged(spark: SparkSession, target: str, jdbc_options: dict | None = None) -> dict[str, DataFrame]:
-    """The staged tables as stored, cast to their declared types."""
-    return {name: read_table(spark, target, name, schemas.STAGED[name], jdbc_options)
-            for name in STAGED_ORDER}
-
-
 def staged_row_counts(spark: SparkSession, target: str) -> DataFrame:
     return row_counts(spark, target, list(STAGED_ORDER)).select(
         "table", F.col("row_count").cast("bigint"))

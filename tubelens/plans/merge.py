@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tubelens.operators.channels import channel_answer_fields, channel_data, channel_rows
 from tubelens.operators.metrics import finish, named_partials, newest_month_first
 from tubelens.operators.playlists import channel_items, found_playlists
-from tubelens.operators.videos import (channel_to_video, current_video_answers,
-                                       video_answer_fields, video_data, video_rows)
+from tubelens.operators.videos import staged_pairs, video_answer_fields, video_rows
 from tubelens.sinks.tables import materialize
 from tubelens.sinks.upsert import read_standing, upsert_latest
 from tubelens.sources.landing import Landing
@@ -61,7 +60,7 @@ GROUP = ["name", "year", "month"]
 
 def channel_partials(landing: Landing) -> DataFrame:
     """Per (channel_id, name, year, month) partial sums; null names and dates left out."""
-    return (named_partials(channel_data(landing), channel_to_video(landing), video_data(landing))
+    return (named_partials(channel_data(landing), staged_pairs(landing))
             .where(F.col("name").isNotNull()))
 
 
@@ -71,39 +70,18 @@ def affected_channels(before: Landing, after: Landing, new_lines: Landing) -> Da
     A channel is affected when a new line answers its channel lookup, lands a
     page of its uploads playlist (as known before or after), or answers a
     status or detail lookup of a video listed for it (before or after).
-
-    Staged video rows meet the bridge on the id inside the detail answer,
-    which need not be the requested id.  So a video is also touched through
-    the item id of a new detail line and of the answer it replaces; and when a
-    channel's bridge changes, a detail row it adds to or drops from the staged
-    table can carry the id of a video another channel lists, which makes that
-    channel affected too.  The second step cannot spread further: the channels
-    it adds keep their own bridge pairs.
     """
     direct = new_lines.channel_responses.select(F.col("request_id").alias("channel_id"))
     playlists = found_playlists(before).unionByName(found_playlists(after))
     paged = (new_lines.playlist_pages.select(F.col("request_id").alias("playlist_id"))
              .join(playlists, "playlist_id", "inner").select("channel_id"))
-    new_details = video_answer_fields(new_lines.video_responses).select("video_id", "item_id")
-    replaced = (current_video_answers(before)
-                .join(new_details.select("video_id").distinct(), "video_id", "left_semi"))
-    touched_videos = reduce(DataFrame.unionByName, [
-        new_lines.status_responses.select(F.col("request_id").alias("video_id")),
-        new_details.select("video_id"),
-        new_details.select(F.col("item_id").alias("video_id")),
-        replaced.select(F.col("item_id").alias("video_id")),
-    ]).where(F.col("video_id").isNotNull()).distinct()
+    touched_videos = (new_lines.status_responses.select(F.col("request_id").alias("video_id"))
+                      .unionByName(new_lines.video_responses.select(F.col("request_id").alias("video_id")))
+                      .distinct())
     listed = (channel_items(before).select("channel_id", "video_id")
               .unionByName(channel_items(after).select("channel_id", "video_id")))
     via_videos = listed.join(touched_videos, "video_id", "left_semi").select("channel_id")
-    first = materialize(reduce(DataFrame.unionByName, [direct, paged, via_videos]).distinct())
-
-    their_videos = listed.join(first, "channel_id", "left_semi").select("video_id").distinct()
-    renamed = (current_video_answers(after).join(their_videos, "video_id", "left_semi")
-               .where(F.col("item_id") != F.col("video_id"))
-               .select(F.col("item_id").alias("video_id")).distinct())
-    second = listed.join(renamed, "video_id", "left_semi").select("channel_id")
-    return first.unionByName(second).distinct()
+    return reduce(DataFrame.unionByName, [direct, paged, via_videos]).distinct()
 
 
 def monthly_metrics_merge(landing: Landing, cutoff, folder: str) -> DataFrame:

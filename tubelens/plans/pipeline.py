@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubelens import schemas
-from tubelens.operators.metrics import newest_month_first, report_from_tables
+from tubelens.operators.metrics import newest_month_first, report_from_pairs
 from tubelens.operators.playlists import playlist_page_gaps
 from tubelens.operators.quality import unlanded_requests
-from tubelens.plans.extract import read_staged, stage_tables
+from tubelens.plans.extract import stage_tables
 from tubelens.sinks.tables import read_table, replace_table
 from tubelens.sources.landing import Landing
 
@@ -43,16 +43,14 @@ def run(spark: SparkSession, landing: Landing, target: str, report_table: str =
 
     Order of work: completeness check, then the three staged tables are
     materialised (failing on malformed counts before any write) and replaced,
-    then the report is computed from the stored tables, materialised and
-    replaced.  Returns the report as read back, newest month first, or no rows
+    then the report is computed from the same materialised rows and replaced.  Returns the report as read back, newest month first, or no rows
     when nothing was written.  Rerunning on the same landing leaves the same
     four tables.
     """
     if not landing_is_complete(landing):
         return empty_report(spark)
-    if stage_tables(landing, target, jdbc_options) is None:
+    staged = stage_tables(landing, target, jdbc_options)
+    if staged is None:
         return empty_report(spark)
-    staged = read_staged(spark, target, jdbc_options)
-    report = report_from_tables(staged["channel_data"], staged["video_data"],
-                                staged["channel_to_video"])
+    report = report_from_pairs(staged["channel_data"], staged["pairs"].where(F.col("item_count") > 0))
     return newest_month_first(write_report(report, target, report_table, jdbc_options))
