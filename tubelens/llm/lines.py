@@ -40,11 +40,9 @@ def bucket(word: Column) -> Column:
     return F.pmod(word, F.lit(BUCKETS))
 
 
-def word_frequencies(lines: DataFrame) -> bytes:
-    """How often the words of each hash bucket occur in all lines, one byte a bucket."""
-    # The outer form spares a filter that would build every set twice.
-    found = lines.select(F.explode_outer(word_set(F.col("content"))).alias("word")).where("word is not null")
-    counts = found.groupBy(bucket(F.col("word")).alias("b"))
+def word_frequencies(sets: DataFrame) -> bytes:
+    """How often the words of each hash bucket occur in all word sets (``found``), one byte a bucket."""
+    counts = sets.select(F.explode("found").alias("word")).groupBy(bucket(F.col("word")).alias("b"))
     frequencies = bytearray(BUCKETS)
     for row in counts.agg(F.least(F.lit(255), F.floor(6 * F.log2(F.count("*")))).cast("int").alias("size")).collect():
         frequencies[row["b"]] = row["size"]
@@ -105,13 +103,15 @@ def entries(nodes: DataFrame, length: Column) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The lines to remove: doc_id and line (from 0)."""
-    lines = split_lines(docs)
-    ordered = by_rarity(word_set(F.col("content")), word_frequencies(lines))
-    sets = lines.select(F.struct("doc_id", "line").alias("place"), ordered.alias("words")).checkpoint()
-    sets = sets.where(F.size("words") >= LEAST_WORDS).withColumn("set", F.xxhash64("words"))
+    # Texts are cut into words once; the filter comes after, or it would build every set again.
+    sets = split_lines(docs).select(F.struct("doc_id", "line").alias("place"),
+                                    F.sort_array(word_set(F.col("content"))).alias("found")).checkpoint()
+    sets = sets.where(F.size("found") >= LEAST_WORDS).withColumn("set", F.xxhash64("found"))
+    ordered = by_rarity(F.col("found"), word_frequencies(sets))
     firsts = sets.groupBy("set").agg(F.min("place").alias("first"))
     nodes = (sets.join(firsts.select(F.col("first").alias("place")), "place", "left_semi")
-             .select("place", "words", F.size("words").alias("size"), parity(F.col("words")).alias("parity")).checkpoint())
+             .select("place", ordered.alias("words"), F.size("found").alias("size"),
+                     parity(F.col("found")).alias("parity")).checkpoint())
     prefix = F.col("size") - F.ceil(F.col("size") * F.lit(similarity) - 1e-9).cast("int") + 1
     earlier = F.struct(*[F.col(name).alias(f"{name}0") for name in ("place", "size", "at", "parity")])
 
