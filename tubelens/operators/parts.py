@@ -22,6 +22,7 @@ def select_parts(answers: DataFrame, parts: str) -> DataFrame:
     if unknown:
         raise ValueError(f"unknown resource parts {unknown}; available: {available}")
     keep = ["id"] + [p for p in wanted if p != "id"]
-    items = F.transform(F.col("response.items"),
-                        lambda item: F.struct(*[item[p].alias(p) for p in keep]))
+    narrowed = ArrayType(StructType([item_type.elementType[p] for p in keep]))
+    # Each section is its own array of the answer, so the scan reads no other section.
+    items = F.arrays_zip(*[F.col(f"response.items.{p}") for p in keep]).cast(narrowed)
     return answers.select("request_id", "fetched_at", items.alias("items"))

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tubelens.functions.current import latest_per_key
 from tubelens.operators.channels import channel_answer_fields, channel_data, channel_rows
 from tubelens.operators.metrics import finish, named_partials, newest_month_first
 from tubelens.operators.playlists import channel_items, found_playlists
@@ -22,15 +23,19 @@ from tubelens.sources.landing import Landing
 
 
 def video_updates(responses: DataFrame) -> DataFrame:
-    """Typed video rows of every detail line with items, keyed by request id, with fetch time."""
+    """Typed video rows of the newest detail lines with items, keyed by request id, with fetch time.
+
+    Counts are read after the newest line is picked: a malformed one in a
+    replaced answer does no harm.
+    """
     answers = video_answer_fields(responses).where(F.col("item_count") > 0)
-    return video_rows(answers, id_column="video_id", keep=("fetched_at",))
+    return video_rows(latest_per_key(answers, ["video_id"]), id_column="video_id", keep=("fetched_at",))
 
 
 def channel_updates(responses: DataFrame) -> DataFrame:
-    """Typed channel rows of every channel line with items, keyed by request id, with fetch time."""
+    """Typed channel rows of the newest channel lines with items, keyed by request id, with fetch time."""
     answers = channel_answer_fields(responses).where(F.col("item_count") > 0)
-    return channel_rows(answers, id_column="request_id", keep=("fetched_at",))
+    return channel_rows(latest_per_key(answers, ["request_id"]), id_column="request_id", keep=("fetched_at",))
 
 
 def upsert_from_cutoff(landing: Landing, table: str, to_rows, path: str, cutoff) -> DataFrame:
@@ -40,7 +45,8 @@ def upsert_from_cutoff(landing: Landing, table: str, to_rows, path: str, cutoff)
     later = to_rows(landing.landed_after(cutoff).table(table))
     if not later.isEmpty():
         upsert_latest(later, path, "id")
-    return read_standing(spark, path)
+    standing = read_standing(spark, path)
+    return later.limit(0) if standing is None else standing
 
 
 def video_data_merge(landing: Landing, cutoff, path: str) -> DataFrame:
