@@ -10,9 +10,10 @@ from tubelens import jobs
 from tubelens.operators import channels, quality
 from tubelens.plans import merge, pipeline
 from tubelens.plans.quarantine import quarantine
-from tubelens.sinks.partitioned import write_by_month
 from tubelens.operators.parts import select_parts
 from tubelens.operators.videos import video_data
+from tubelens.sinks.partitioned import write_by_month
+from tubelens.sinks.upsert import read_standing, upsert_latest
 from tubelens.sources.landing import read_landing
 
 
@@ -94,3 +95,14 @@ def test_sections_not_asked_for_are_not_read(spark, sf0001):
     answers = read_landing(spark, sf0001).video_responses
     assert "description" not in plan_text(select_parts(answers, "statistics"))
     assert jobs.select_parts(spark, sf0001).count() > 0
+
+
+def test_upsert_keeps_the_stored_layout(spark, tmp_path):
+    path = str(tmp_path / "table")
+    upsert_latest(spark.range(0).selectExpr("id", "1 AS fetched_at"), path, "id")
+    assert read_standing(spark, path) is None
+    upsert_latest(spark.range(200).selectExpr("id", "1 AS fetched_at"), path, "id", buckets=4)
+    upsert_latest(spark.range(100, 300).selectExpr("id", "2 AS fetched_at"), path, "id", buckets=8)
+    stored = {r.id: r.fetched_at for r in read_standing(spark, path).collect()}
+    assert read_standing(spark, path).count() == 300
+    assert stored == {i: 1 if i < 100 else 2 for i in range(300)}

@@ -406,4 +406,4 @@ def fetch_hour_counts_stream(spark, folder):
 def monthly_metrics_stream(spark, folder):
     from tubelens.streaming.monthly import monthly_metrics_stream as run
     out, checkpoint = _stream_work(spark, "monthly_metrics_stream")
-    return run(spark, folder, out)
+    return run(spark, folder, out, checkpoint)

@@ -1,6 +1,8 @@
 """Keyed upserts into a bucketed Parquet table, newest answer winning.
 
-The table is partitioned by ``bucket = pmod(xxhash64(key), buckets)``.  An
+The table is partitioned by ``pmod(xxhash64(key), buckets)``; the partition
+column's name holds the number of buckets, so a stored table keeps its layout
+whatever a later caller asks for.  An
 upsert reads only the buckets its new rows touch, keeps the row with the
 largest order column per key, and rewrites just those buckets (dynamic
 partition overwrite).  Merging by maximum is idempotent, so replaying a batch
@@ -16,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tubelens.functions.current import latest_per_key
 
-BUCKET = "bucket"
+BUCKET = "bucket_of_"
 DEFAULT_BUCKETS = 64
 
 
@@ -24,14 +26,20 @@ def _keys(key: str | list[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def _bucketed(df: DataFrame, key: str | list[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*_keys(key)), F.lit(buckets)).cast("int"))
+def _bucketed(df: DataFrame, key: str | list[str], column: str) -> DataFrame:
+    buckets = int(column.removeprefix(BUCKET))
+    return df.withColumn(column, F.pmod(F.xxhash64(*_keys(key)), F.lit(buckets)).cast("int"))
+
+
+def _bucket_column(stored: DataFrame) -> str:
+    return next(name for name in stored.columns if name.startswith(BUCKET))
 
 
 def read_standing(spark: SparkSession, path: str) -> DataFrame | None:
     """The standing table at ``path`` without its bucket column, or None."""
     try:
-        return spark.read.parquet(path).drop(BUCKET)
+        stored = spark.read.parquet(path)
+        return stored.drop(_bucket_column(stored))
     except AnalysisException:
         return None
 
@@ -41,9 +49,9 @@ def upsert_latest(updates: DataFrame, path: str, key: str | list[str], order: st
     """Merge ``updates`` into the table at ``path``: one row per key, largest ``order``.
 
     ``key`` is a column name or a list of them (null key values group together).
+    ``buckets`` counts for a new table only; an empty batch creates none.
     """
     spark = updates.sparkSession
-    fresh = _bucketed(latest_per_key(updates, _keys(key), order), key, buckets)
     try:
         stored = spark.read.parquet(path)
     except AnalysisException as error:
@@ -51,13 +59,17 @@ def upsert_latest(updates: DataFrame, path: str, key: str | list[str], order: st
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         stored = None
+    column = f"{BUCKET}{buckets}" if stored is None else _bucket_column(stored)
+    fresh = _bucketed(latest_per_key(updates, _keys(key), order), key, column)
     if stored is None:
-        fresh.checkpoint(eager=True).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        rows = fresh.checkpoint(eager=True)
+        if not rows.isEmpty():
+            rows.repartition(column).write.mode("overwrite").partitionBy(column).parquet(path)
         return
     # At most `buckets` rows, so broadcasting them is bounded by construction;
     # the semi-join on the partition column prunes untouched bucket folders.
-    touched = fresh.select(BUCKET).distinct()
-    current = stored.join(F.broadcast(touched), BUCKET, "left_semi")
+    touched = fresh.select(column).distinct()
+    current = stored.join(F.broadcast(touched), column, "left_semi")
     merged = latest_per_key(current.unionByName(fresh), _keys(key), order).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    (merged.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))

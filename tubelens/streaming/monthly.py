@@ -71,10 +71,9 @@ def start_monthly_report(spark: SparkSession, folder: str, requests: DataFrame,
     return writer.start()
 
 
-def monthly_metrics_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """Run the stream over everything landed so far and return the stored report."""
+def monthly_metrics_stream(spark: SparkSession, folder: str, work: str, checkpoint: str) -> DataFrame:
+    """Run the stream over everything landed so far and return the report stored below ``work``."""
     requests = spark.read.schema(schemas.CHANNEL_REQUESTS).parquet(f"{folder}/channel_requests.parquet")
-    query = start_monthly_report(spark, folder, requests, f"{work}/state", f"{work}/report",
-                                 f"{work}/checkpoint")
+    query = start_monthly_report(spark, folder, requests, f"{work}/state", f"{work}/report", checkpoint)
     query.awaitTermination()
     return newest_month_first(spark.read.parquet(f"{work}/report"))
