@@ -18,7 +18,7 @@ from tubelens.llm.text import read_table
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = personal.personal_data(read_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    counts = [F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
               for kind in personal.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal.spelled(F.col("found")), 256).alias("base_sha256"),
                         personal.spelled(F.col("spans")).alias("spans"))
