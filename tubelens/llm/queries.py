@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tubelens.llm import contamination, licences, lines, mixing, neighbours, repeats, toxicity
+from tubelens.llm import contamination, licences, lines, mixing, neighbours, quality, repeats, toxicity
 from tubelens.llm import main_text as pages
 from tubelens.llm import near_copies as copies
 from tubelens.llm import personal_data as personal
@@ -75,3 +75,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     kept = repeats.remove_repeats(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger of every document, with the verdicts of the base and the standard policy."""
+    rules = quality.ledger(read_table(spark, folder, "documents"))
+    return rules.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        quality.fails(quality.BASE).alias("base_failed"),
+                        (~quality.fails(quality.STANDARD)).alias("kept"), "failures")
