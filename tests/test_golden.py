@@ -249,3 +249,18 @@ def test_upload_gaps(spark, tmp_path):
     assert (beta.upload_days, beta.mean_gap_days, beta.longest_gap_days) == (3, 10.0, 10)
     assert str(beta.longest_gap_start) == "2022-12-31"
     assert (single.mean_gap_days, single.longest_gap_days, single.longest_gap_start) == (None, None, None)
+
+
+@pytest.mark.parametrize("inner_id", ["other", "chB"])
+def test_channels_count_under_the_id_asked_for(spark, tmp_path, inner_id):
+    """A channel answer whose item names another channel loses no month and no gap."""
+    def rename(tables):
+        rows.find(tables["channel_responses"], "chA")["response"]["items"][0]["id"] = inner_id
+
+    lnd = landing(spark, tmp_path, rows.variant(rename))
+    assert report_rows(metrics.monthly_metrics(lnd)) == expected(GOLDEN_REPORT)
+    assert report_rows(pipeline.run(spark, lnd, str(tmp_path / "out"))) == expected(GOLDEN_REPORT)
+    assert {r.channel_id: r.name for r in metrics.upload_gaps(lnd).collect()} == {
+        "chA": "Alpha", "chB": "Beta", "chC": "Alpha"}
+    assert {r.channel_id: r.found for r in quality.video_count_reconciliation(lnd).collect()} == {
+        "chA": 3, "chB": 3, "chC": 1}

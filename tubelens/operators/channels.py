@@ -103,6 +103,15 @@ def channel_data(landing: Landing) -> DataFrame:
     return channel_rows(found_answers(landing))
 
 
+def channels_asked_for(landing: Landing) -> DataFrame:
+    """Typed rows of found requested channels, with ``id`` the id asked for.
+
+    Playlists, pairs and reports know a channel by that id, whatever id the
+    item inside its answer names.
+    """
+    return channel_rows(found_answers(landing), "request_id")
+
+
 def nonempty_guard(landing: Landing) -> DataFrame:
     """One row: how many requested channels were found and whether a run may write."""
     return found_answers(landing).agg(F.count(F.lit(1)).alias("found_channels")).select(

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tubelens.functions.columns import mean_rate, rate_thousandths
-from tubelens.operators.channels import channel_data
+from tubelens.operators.channels import channels_asked_for
 from tubelens.operators.playlists import current_pages, found_playlists
 from tubelens.operators.videos import staged_pairs
 from tubelens.sources.landing import Landing
@@ -76,7 +76,7 @@ def report_from_pairs(channels: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def monthly_report(landing: Landing) -> DataFrame:
     """The monthly report in no order, for jobs that go on from it."""
-    return report_from_pairs(channel_data(landing), staged_pairs(landing))
+    return report_from_pairs(channels_asked_for(landing), staged_pairs(landing))
 
 
 def monthly_metrics(landing: Landing) -> DataFrame:
@@ -86,20 +86,20 @@ def monthly_metrics(landing: Landing) -> DataFrame:
 
 def monthly_metrics_by_channel_id(landing: Landing) -> DataFrame:
     """The monthly report keyed by channel id (names shared by channels stay apart)."""
-    partials = named_partials(channel_data(landing), staged_pairs(landing))
+    partials = named_partials(channels_asked_for(landing), staged_pairs(landing))
     return (finish(partials, ["channel_id", "name", "year", "month"])
             .select("channel_id", "name", "year", "month", *MEASURES))
 
 
 def yearly_metrics(landing: Landing) -> DataFrame:
     """The report's measures per channel name and publication year."""
-    partials = named_partials(channel_data(landing), staged_pairs(landing))
+    partials = named_partials(channels_asked_for(landing), staged_pairs(landing))
     return finish(partials.where(F.col("name").isNotNull()), ["name", "year"])
 
 
 def platform_monthly_totals(landing: Landing) -> DataFrame:
     """Per publication month over all found channels (names play no part)."""
-    partials = named_partials(channel_data(landing), staged_pairs(landing))
+    partials = named_partials(channels_asked_for(landing), staged_pairs(landing))
     totals = (partials.groupBy("year", "month")
               .agg(F.count(F.lit(1)).alias("channels"),
                    F.sum("videos").cast("bigint").alias("number_of_videos"),
@@ -119,7 +119,7 @@ def channel_summary(landing: Landing) -> DataFrame:
         F.sum("m").alias("sum_m"), F.count("m").alias("count_m"),
         F.min("published_at").alias("first_video_date"),
         F.max("published_at").alias("last_video_date"))
-    channels = channel_data(landing).select(F.col("id").alias("channel_id"), "name")
+    channels = channels_asked_for(landing).select(F.col("id").alias("channel_id"), "name")
     return (channels.join(per_channel, "channel_id", "left")
             .select("channel_id", "name",
                     F.coalesce(F.col("videos"), F.lit(0).cast("bigint")).alias("videos"),
@@ -329,7 +329,7 @@ def upload_gaps(landing: Landing) -> DataFrame:
         F.avg("gap").alias("mean_gap_days"), longest.alias("longest"))
     fetched = current_pages(landing).groupBy("playlist_id").agg(F.max("fetched_at").alias("fetched_at"))
     seen = found_playlists(landing).join(fetched, "playlist_id").select("channel_id", "fetched_at")
-    names = channel_data(landing).select(F.col("id").alias("channel_id"), "name")
+    names = channels_asked_for(landing).select(F.col("id").alias("channel_id"), "name")
     return rhythm.join(names, "channel_id").join(seen, "channel_id").select(
         "channel_id", "name", "upload_days", "last_upload", "mean_gap_days",
         (-F.col("longest.back")).alias("longest_gap_days"), F.col("longest.day").alias("longest_gap_start"),

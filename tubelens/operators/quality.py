@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tubelens.functions.columns import (count_value, field, first_item, is_count_text, item_count,
                                         lag_micros, published_date, utc_date)
 from tubelens.functions.current import latest_per_key
-from tubelens.operators.channels import (channel_data, current_channel_answers, requested_ids)
+from tubelens.operators.channels import channels_asked_for, current_channel_answers, requested_ids
 from tubelens.operators.videos import (channel_to_video, current_video_answers, listed_videos,
                                        processed_videos)
 from tubelens.sources.landing import Landing
@@ -115,7 +115,7 @@ def unlanded_requests(landing: Landing) -> DataFrame:
 def video_count_reconciliation(landing: Landing) -> DataFrame:
     """Each found channel's declared video count beside the processed videos found."""
     found = channel_to_video(landing).groupBy("channel_id").agg(F.count(F.lit(1)).alias("found"))
-    return (channel_data(landing).select(F.col("id").alias("channel_id"), F.col("video_count").alias("declared"))
+    return (channels_asked_for(landing).select(F.col("id").alias("channel_id"), F.col("video_count").alias("declared"))
             .join(found, "channel_id", "left")
             .select("channel_id", "declared", F.coalesce(F.col("found"), F.lit(0).cast("bigint")).alias("found")))
 

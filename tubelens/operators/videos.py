@@ -15,7 +15,7 @@ from tubelens.functions.columns import (count_value, day_count, duration_seconds
                                         field, first_item, full_duration_seconds, item_count,
                                         published_date)
 from tubelens.functions.current import latest_per_key
-from tubelens.operators.channels import channel_data
+from tubelens.operators.channels import channel_data, channels_asked_for
 from tubelens.operators.playlists import channel_items, listed_pairs, playlist_items
 from tubelens.sources.landing import Landing
 
@@ -205,7 +205,7 @@ def channel_bridge(landing: Landing) -> DataFrame:
 
 def channel_video_detail(landing: Landing) -> DataFrame:
     """One wide row per channel-video pair with channel fields, video fields and rate."""
-    channels = channel_data(landing).select(
+    channels = channels_asked_for(landing).select(
         F.col("id").alias("channel_id"), F.col("name").alias("channel_name"),
         F.col("view_count").alias("channel_view_count"))
     return staged_pairs(landing).join(channels, "channel_id", "inner").select(

@@ -84,12 +84,13 @@ vid_data AS (
   SELECT * EXCLUDE (video_id) FROM vd_rows
 ),
 detail AS (
-  SELECT c.id AS channel_id, c.name AS channel_name, c.view_count AS channel_view_count,
+  SELECT c.request_id AS channel_id, c.item.snippet.title AS channel_name,
+         CAST(c.item.statistics.viewCount AS BIGINT) AS channel_view_count,
          v.video_id, v.title, v.published_at, v.duration, v.view_count, v.like_count,
          v.comment_count,
          round_even((v.like_count + v.comment_count) / NULLIF(v.view_count, 0) * 1000, 0) AS m,
          CAST(year(v.published_at) AS INT) AS year, CAST(month(v.published_at) AS INT) AS month
-  FROM ch_data c JOIN bridge b ON c.id = b.channel_id JOIN vd_rows v ON v.video_id = b.video_id
+  FROM found c JOIN bridge b ON c.request_id = b.channel_id JOIN vd_rows v ON v.video_id = b.video_id
 ),
 report AS (
   SELECT channel_name AS name, year, month, COUNT(*) AS number_of_videos,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tubelens.operators.channels import channel_data, found_answers
+from tubelens.operators.channels import channel_rows, found_answers
 from tubelens.operators.videos import pair_rows, paired_answers
 from tubelens.sinks.tables import materialize, row_counts, write_table
 from tubelens.sources.landing import Landing
@@ -31,15 +31,17 @@ def stage_tables(landing: Landing, target: str, jdbc_options: dict | None = None
     All three tables are materialised first, so malformed counts (which raise)
     or any other failure stop the job before a single table is dropped.  They
     are then written in the order channel_data, video_data, channel_to_video.
-    Returns the materialised frames, with the ``pairs`` that the last two come from.
+    Returns the materialised frames, with the ``pairs`` that the last two
+    come from and the channels' ``names`` by the id asked for.
     """
     if not any_channel_found(landing):
         return None
     pairs = materialize(pair_rows(paired_answers(landing, "left"), keep=("item_id", "item_count")))
-    tables = {"channel_data": materialize(channel_data(landing)),
+    channels = materialize(channel_rows(found_answers(landing), keep=("request_id",)))
+    tables = {"channel_data": channels.drop("request_id"),
               "video_data": materialize(videos_of_pairs(pairs)),
               "channel_to_video": pairs.select("channel_id", "video_id"),
-              "pairs": pairs}
+              "pairs": pairs, "names": channels.select(F.col("request_id").alias("id"), "name")}
     for name in STAGED_ORDER:
         write_table(tables[name], target, name, jdbc_options)
     return tables

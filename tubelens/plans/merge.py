@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubelens.functions.current import latest_per_key
-from tubelens.operators.channels import channel_answer_fields, channel_data, channel_rows
+from tubelens.operators.channels import channel_answer_fields, channel_rows, channels_asked_for
 from tubelens.operators.metrics import finish, named_partials, newest_month_first
 from tubelens.operators.playlists import channel_items, found_playlists
 from tubelens.operators.videos import staged_pairs, video_answer_fields, video_rows
@@ -66,7 +66,7 @@ GROUP = ["name", "year", "month"]
 
 def channel_partials(landing: Landing) -> DataFrame:
     """Per (channel_id, name, year, month) partial sums; null names and dates left out."""
-    return (named_partials(channel_data(landing), staged_pairs(landing))
+    return (named_partials(channels_asked_for(landing), staged_pairs(landing))
             .where(F.col("name").isNotNull()))
 
 

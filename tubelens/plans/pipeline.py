@@ -43,8 +43,9 @@ def run(spark: SparkSession, landing: Landing, target: str, report_table: str =
 
     Order of work: completeness check, then the three staged tables are
     materialised (failing on malformed counts before any write) and replaced,
-    then the report is computed from the same materialised rows and replaced.  Returns the report as read back, newest month first, or no rows
-    when nothing was written.  Rerunning on the same landing leaves the same
+    then the report is computed from the same materialised rows and replaced.
+    Returns the report as read back, newest month first, or no rows when
+    nothing was written.  Rerunning on the same landing leaves the same
     four tables.
     """
     if not landing_is_complete(landing):
@@ -52,5 +53,5 @@ def run(spark: SparkSession, landing: Landing, target: str, report_table: str =
     staged = stage_tables(landing, target, jdbc_options)
     if staged is None:
         return empty_report(spark)
-    report = report_from_pairs(staged["channel_data"], staged["pairs"].where(F.col("item_count") > 0))
+    report = report_from_pairs(staged["names"], staged["pairs"].where(F.col("item_count") > 0))
     return newest_month_first(write_report(report, target, report_table, jdbc_options))
