@@ -111,8 +111,7 @@ def test_hour_counts_stream_restart(spark, sf0001):
 def test_monthly_merge_follows_item_ids_across_channels(spark, tmp_path):
     """A late status line makes v4 processed for chA; v4's details name item v7, listed by chC.
 
-    The staged video table joins the bridge by the detail item's id, so chC's
-    months change although none of chC's own lines landed late.
+    Details count for the video asked for, so the new month is chA's.
     """
     import copy
 
@@ -133,3 +132,25 @@ def test_monthly_merge_follows_item_ids_across_channels(spark, tmp_path):
     want = metrics.monthly_metrics(lnd)
     assert ("Alpha", 2023, 3) in {(r.name, r.year, r.month) for r in want.collect()}
     assert normalised_rows(got.collect()) == normalised_rows(want.collect())
+
+
+def test_monthly_stream_restart(spark, sf0001):
+    """Batches with some of the details, then a restart with the rest, give the full report."""
+    import shutil
+
+    from tubelens.plans.nightly import stored_report
+    from tubelens.sinks.snapshots import Store
+    from tubelens.streaming.monthly import start_monthly_report
+
+    work = fresh()
+    _, land_rest = split_video_answers(spark, sf0001, work + "/landing", 2, present=1)
+    for table in ("channel_responses", "playlist_pages", "status_responses"):
+        shutil.copy(f"{sf0001}/{table}.parquet", f"{work}/landing/{table}.parquet")
+    lnd = read_landing(spark, sf0001)
+    for last in (False, True):
+        start_monthly_report(spark, work + "/landing", lnd.channel_requests, work + "/report",
+                             work + "/checkpoint").awaitTermination()
+        if not last:
+            land_rest()
+    got = stored_report(Store(spark, work + "/report"))
+    assert normalised_rows(got.collect()) == normalised_rows(metrics.monthly_report(lnd).collect())

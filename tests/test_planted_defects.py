@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import os
+import pathlib
+
+import pytest
+
 
 from tests import landing_rows as rows
 from tests.test_plans import plan_text
@@ -13,6 +17,8 @@ from tubelens.plans.quarantine import quarantine
 from tubelens.operators.parts import select_parts
 from tubelens.operators.videos import video_data
 from tubelens.sinks.partitioned import write_by_month
+from tubelens.sinks.snapshots import MOST_BATCHES, Store
+from tubelens.sinks.tables import read_table, replace_tables
 from tubelens.sinks.upsert import read_standing, upsert_latest
 from tubelens.sources.landing import read_landing
 
@@ -97,12 +103,44 @@ def test_sections_not_asked_for_are_not_read(spark, sf0001):
     assert jobs.select_parts(spark, sf0001).count() > 0
 
 
-def test_upsert_keeps_the_stored_layout(spark, tmp_path):
+def test_upserts_leave_stored_files_alone(spark, tmp_path):
     path = str(tmp_path / "table")
     upsert_latest(spark.range(0).selectExpr("id", "1 AS fetched_at"), path, "id")
     assert read_standing(spark, path) is None
-    upsert_latest(spark.range(200).selectExpr("id", "1 AS fetched_at"), path, "id", buckets=4)
-    upsert_latest(spark.range(100, 300).selectExpr("id", "2 AS fetched_at"), path, "id", buckets=8)
+    upsert_latest(spark.range(200).selectExpr("id", "1 AS fetched_at"), path, "id")
+    before = stored_files(path)
+    upsert_latest(spark.range(100, 300).selectExpr("id", "2 AS fetched_at"), path, "id")
+    assert before.items() <= stored_files(path).items()
     stored = {r.id: r.fetched_at for r in read_standing(spark, path).collect()}
     assert read_standing(spark, path).count() == 300
     assert stored == {i: 1 if i < 100 else 2 for i in range(300)}
+
+
+def stored_files(path):
+    return {str(file): file.stat().st_mtime_ns for file in pathlib.Path(path).rglob("*.parquet")}
+
+
+def test_many_upserts_are_put_together(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for batch in range(MOST_BATCHES + 3):
+        rows = spark.createDataFrame([(None, batch), ("same", -batch), (f"new {batch}", 0)], "key string, version int")
+        upsert_latest(rows, path, "key", "version")
+    assert len(Store(spark, path).tables["rows"]) == 2
+    stored = {r.key: r.version for r in read_standing(spark, path).collect()}
+    assert stored == {None: MOST_BATCHES + 2, "same": 0} | {f"new {b}": 0 for b in range(MOST_BATCHES + 3)}
+
+
+def test_tables_are_replaced_together_or_not_at_all(spark, tmp_path, monkeypatch):
+    target = str(tmp_path / "out")
+    replace_tables({name: spark.createDataFrame([(1,)], "x int") for name in "abc"}, target)
+    write = Store.write
+
+    def fails_on_the_second(store, rows):
+        if "y" not in rows.columns:
+            raise OSError("disk full")
+        return write(store, rows)
+
+    monkeypatch.setattr(Store, "write", fails_on_the_second)
+    with pytest.raises(OSError):
+        replace_tables({"a": spark.range(3).toDF("y"), "b": spark.range(3)}, target)
+    assert [[r.x for r in read_table(spark, target, name).collect()] for name in "abc"] == [[1]] * 3

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tubelens.operators import channels, history, metrics, playlists, quality, sketches, videos
+from tubelens.operators import channels, history, metrics, playlists, quality, similar, sketches, videos
 from tubelens.plans import extract, merge, pipeline
 from tubelens.session import output_root
 from tubelens.sinks import tables as sink
@@ -242,6 +242,16 @@ def monthly_metrics_merge(spark, folder):
                                        _run_folder(spark, "monthly_metrics_merge"))
 
 
+def nightly_report_update(spark, folder):
+    from tubelens.plans.nightly import nightly_report_update as run
+    return run(spark, _landing(spark, folder), _run_folder(spark, "nightly_report_update"))
+
+
+def compact_landing(spark, folder):
+    from tubelens.plans.compact import compact_landing as run
+    return run(_landing(spark, folder), _run_folder(spark, "compact_landing"))
+
+
 # ---- landing health ----------------------------------------------------------------
 
 def landing_lag_summary(spark, folder):
@@ -382,6 +392,10 @@ def channel_category_trends(spark, folder):
     return videos.channel_category_trends(_landing(spark, folder))
 
 
+def similar_channels(spark, folder):
+    return similar.similar_channels(_landing(spark, folder))
+
+
 # ---- streaming ---------------------------------------------------------------------
 
 def _stream_work(spark: SparkSession, job: str) -> tuple[str, str]:

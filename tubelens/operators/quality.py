@@ -95,12 +95,16 @@ def invalid_timestamps(landing: Landing) -> DataFrame:
             .select("source", "id", F.col("published_text").alias("value")))
 
 
+def unlanded_channels(landing: Landing) -> DataFrame:
+    """Requested channels without any channel answer, as ``kind, id``."""
+    return (requested_ids(landing)
+            .join(landing.channel_responses.select(F.col("request_id").alias("channel_id")),
+                  "channel_id", "left_anti")
+            .select(F.lit("channel").alias("kind"), F.col("channel_id").alias("id")))
+
+
 def unlanded_requests(landing: Landing) -> DataFrame:
     """Lookups a complete run needs whose answers never landed."""
-    channel = (requested_ids(landing)
-               .join(landing.channel_responses.select(F.col("request_id").alias("channel_id")),
-                     "channel_id", "left_anti")
-               .select(F.lit("channel").alias("kind"), F.col("channel_id").alias("id")))
     status = (listed_videos(landing)
               .join(landing.status_responses.select(F.col("request_id").alias("video_id")),
                     "video_id", "left_anti")
@@ -109,7 +113,7 @@ def unlanded_requests(landing: Landing) -> DataFrame:
               .join(landing.video_responses.select(F.col("request_id").alias("video_id")),
                     "video_id", "left_anti")
               .select(F.lit("detail").alias("kind"), F.col("video_id").alias("id")))
-    return _union([channel, status, detail])
+    return _union([unlanded_channels(landing), status, detail])
 
 
 def video_count_reconciliation(landing: Landing) -> DataFrame:

@@ -15,7 +15,7 @@ def common_views() -> str:
 def query(name: str) -> str:
     """One self-contained DuckDB statement: the shared views as CTEs, then the query."""
     body = (HERE / f"{name}.sql").read_text().strip().rstrip(";")
-    return f"WITH {common_views().strip().rstrip(',')}\n{body}"
+    return f"WITH {common_views().strip().rstrip(',')}\n{body}"  # a body may go on with views of its own
 
 
 def all_queries() -> dict[str, str]:

@@ -1,4 +1,4 @@
-"""Incremental upkeep: upserting standing tables and refreshing changed months.
+"""Incremental upkeep: upserting standing tables, the stored report and the channel history.
 
 Each job first builds its standing table from the lines landed up to a
 cutoff, then applies the lines landed after it.  The result always equals a
@@ -7,16 +7,15 @@ build from all lines at once, whatever the cutoff.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubelens.functions.current import latest_per_key
-from tubelens.operators.channels import channel_answer_fields, channel_rows, channels_asked_for
-from tubelens.operators.metrics import finish, named_partials, newest_month_first
-from tubelens.operators.playlists import channel_items, found_playlists
-from tubelens.operators.videos import staged_pairs, video_answer_fields, video_rows
+from tubelens.operators.channels import channel_answer_fields, channel_rows
+from tubelens.operators.metrics import newest_month_first
+from tubelens.operators.videos import video_answer_fields, video_rows
+from tubelens.plans.nightly import apply_lines, stored_report
+from tubelens.sinks.snapshots import Store
 from tubelens.sinks.tables import materialize
 from tubelens.sinks.upsert import read_standing, upsert_latest
 from tubelens.sources.landing import Landing
@@ -61,66 +60,12 @@ def channel_data_merge(landing: Landing, cutoff, path: str) -> DataFrame:
 
 # ---- monthly report -----------------------------------------------------------
 
-GROUP = ["name", "year", "month"]
-
-
-def channel_partials(landing: Landing) -> DataFrame:
-    """Per (channel_id, name, year, month) partial sums; null names and dates left out."""
-    return (named_partials(channels_asked_for(landing), staged_pairs(landing))
-            .where(F.col("name").isNotNull()))
-
-
-def affected_channels(before: Landing, after: Landing, new_lines: Landing) -> DataFrame:
-    """Channels whose partial sums may differ between two landings.
-
-    A channel is affected when a new line answers its channel lookup, lands a
-    page of its uploads playlist (as known before or after), or answers a
-    status or detail lookup of a video listed for it (before or after).
-    """
-    direct = new_lines.channel_responses.select(F.col("request_id").alias("channel_id"))
-    playlists = found_playlists(before).unionByName(found_playlists(after))
-    paged = (new_lines.playlist_pages.select(F.col("request_id").alias("playlist_id"))
-             .join(playlists, "playlist_id", "inner").select("channel_id"))
-    touched_videos = (new_lines.status_responses.select(F.col("request_id").alias("video_id"))
-                      .unionByName(new_lines.video_responses.select(F.col("request_id").alias("video_id")))
-                      .distinct())
-    listed = (channel_items(before).select("channel_id", "video_id")
-              .unionByName(channel_items(after).select("channel_id", "video_id")))
-    via_videos = listed.join(touched_videos, "video_id", "left_semi").select("channel_id")
-    return reduce(DataFrame.unionByName, [direct, paged, via_videos]).distinct()
-
-
 def monthly_metrics_merge(landing: Landing, cutoff, folder: str) -> DataFrame:
-    """Keep a stored report current by replacing only the month groups that changed.
-
-    The stored state is the report plus its per-channel partial sums.  Later
-    lines mark channels as affected; those channels' partial rows are
-    recomputed, the (name, year, month) groups they fed before or feed now are
-    re-aggregated from the state, groups left with no rows are deleted, and
-    every other stored group is kept as it was.
-    """
-    spark: SparkSession = landing.channel_requests.sparkSession
-    before = landing.landed_until(cutoff)
-    new_lines = landing.landed_after(cutoff)
-
-    state_path, report_path = f"{folder}/partials", f"{folder}/report"
-    materialize(channel_partials(before)).write.mode("overwrite").parquet(state_path)
-    materialize(finish(spark.read.parquet(state_path), GROUP)).write.mode("overwrite").parquet(report_path)
-    state = spark.read.parquet(state_path)
-    stored = spark.read.parquet(report_path)
-
-    affected = materialize(affected_channels(before, landing, new_lines))
-    redone = channel_partials(landing).join(affected, "channel_id", "left_semi")
-    kept = state.join(affected, "channel_id", "left_anti")
-    new_state = materialize(kept.unionByName(redone))
-    touched = (state.join(affected, "channel_id", "left_semi").select(*GROUP)
-               .unionByName(redone.select(*GROUP)).distinct())
-    regrouped = finish(new_state.join(touched, GROUP, "left_semi"), GROUP)
-    report = stored.join(touched, GROUP, "left_anti").unionByName(regrouped)
-    merged = materialize(report)
-    merged.write.mode("overwrite").parquet(report_path + "-merged")
-    new_state.write.mode("overwrite").parquet(state_path + "-merged")
-    return newest_month_first(spark.read.parquet(report_path + "-merged"))
+    """Store the report of the lines landed up to ``cutoff``, then apply the later lines to it."""
+    store = Store(landing.channel_requests.sparkSession, folder)
+    apply_lines(store, landing.landed_until(cutoff), "up to the cutoff")
+    apply_lines(store, landing.landed_after(cutoff), "after the cutoff")
+    return newest_month_first(stored_report(store))
 
 
 # ---- channel history ------------------------------------------------------------

@@ -8,22 +8,21 @@ from pyspark.sql import functions as F
 from tubelens import schemas
 from tubelens.operators.metrics import newest_month_first, report_from_pairs
 from tubelens.operators.playlists import playlist_page_gaps
-from tubelens.operators.quality import unlanded_requests
-from tubelens.plans.extract import stage_tables
-from tubelens.sinks.tables import read_table, replace_table
+from tubelens.operators.quality import unlanded_channels
+from tubelens.operators.videos import PROCESSED
+from tubelens.plans.extract import listed_answers, stage_tables
+from tubelens.sinks.tables import materialize, read_table, replace_table
 from tubelens.sources.landing import Landing
 
 
-def landing_gaps(landing: Landing) -> DataFrame:
-    """Every reason the landing is incomplete, as ``kind, id`` rows (one plan, one job)."""
+def landing_gaps(landing: Landing, listed: DataFrame) -> DataFrame:
+    """Every reason the landing is incomplete, as ``kind, id`` rows, from it and its ``listed_answers``."""
+    status = listed.where("has_status is null").select(F.lit("status").alias("kind"), F.col("video_id").alias("id"))
+    detail = listed.where((F.col("upload_status") == PROCESSED) & F.col("has_detail").isNull()).select(
+        F.lit("detail").alias("kind"), F.col("video_id").alias("id"))
     pages = playlist_page_gaps(landing).select(
         F.concat(F.lit("page_"), F.col("problem")).alias("kind"), F.col("playlist_id").alias("id"))
-    return unlanded_requests(landing).unionByName(pages)
-
-
-def landing_is_complete(landing: Landing) -> bool:
-    """True when no needed lookup is missing and no playlist page is missing or orphaned."""
-    return landing_gaps(landing).isEmpty()
+    return unlanded_channels(landing).union(status).union(detail).union(pages)
 
 
 def empty_report(spark: SparkSession) -> DataFrame:
@@ -48,9 +47,10 @@ def run(spark: SparkSession, landing: Landing, target: str, report_table: str =
     nothing was written.  Rerunning on the same landing leaves the same
     four tables.
     """
-    if not landing_is_complete(landing):
+    listed = materialize(listed_answers(landing))
+    if not landing_gaps(landing, listed).isEmpty():
         return empty_report(spark)
-    staged = stage_tables(landing, target, jdbc_options)
+    staged = stage_tables(landing, target, jdbc_options, listed)
     if staged is None:
         return empty_report(spark)
     report = report_from_pairs(staged["names"], staged["pairs"].where(F.col("item_count") > 0))

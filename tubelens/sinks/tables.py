@@ -1,9 +1,10 @@
 """Replacing whole tables at a target: a Parquet folder or a JDBC database.
 
-A target is either a folder (each table is the Parquet folder
-``<target>/<table>``) or a JDBC URL (each table is a database table).
-Replacing drops and recreates the table with the frame's declared column
-types and no index column.  Rows are always materialised (checkpointed to the
+A target is either a folder or a JDBC URL (each table is a database table).
+A table replaced alone in a folder is the Parquet folder ``<target>/<table>``;
+tables replaced together are published as one (see ``snapshots``), and
+``read_table`` finds either.  Replacing drops and recreates the table with the
+frame's declared column types and no index column.  Rows are always materialised (checkpointed to the
 shared checkpoint folder) *before* the old table is dropped, so a failing
 computation leaves the old table in place.
 """
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tubelens.sinks.snapshots import Store
+
 
 def is_jdbc(target: str) -> bool:
     return target.startswith("jdbc:")
@@ -42,6 +45,20 @@ def replace_table(df: DataFrame, target: str, name: str, jdbc_options: dict | No
     write_table(materialize(df), target, name, jdbc_options)
 
 
+def replace_tables(tables: dict[str, DataFrame], target: str, jdbc_options: dict | None = None) -> None:
+    """Replace several tables, given as materialised rows, in their order.
+
+    In a folder readers see all new tables from one moment on; a run that fails
+    before leaves all the old ones.  A database gets one table after the other.
+    """
+    if is_jdbc(target):
+        for name, rows in tables.items():
+            write_table(rows, target, name, jdbc_options)
+        return
+    store = Store(next(iter(tables.values())).sparkSession, target)
+    store.publish({name: [store.write(rows)] for name, rows in tables.items()})
+
+
 def read_table(spark: SparkSession, target: str, name: str, schema: str | None = None,
                jdbc_options: dict | None = None) -> DataFrame:
     """Read a stored table back, cast to ``schema`` (a DDL string) when given."""
@@ -49,7 +66,8 @@ def read_table(spark: SparkSession, target: str, name: str, schema: str | None =
         df = (spark.read.format("jdbc").option("url", target).option("dbtable", name)
               .option("pushDownPredicate", "false").options(**(jdbc_options or {})).load())
     else:
-        df = spark.read.parquet(f"{target.rstrip('/')}/{name}")
+        store = Store(spark, target)
+        df = store.table(name) if name in store.tables else spark.read.parquet(f"{target.rstrip('/')}/{name}")
     if schema is None:
         return df
     declared = StructType.fromDDL(schema)

@@ -1,75 +1,41 @@
-"""Keyed upserts into a bucketed Parquet table, newest answer winning.
-
-The table is partitioned by ``pmod(xxhash64(key), buckets)``; the partition
-column's name holds the number of buckets, so a stored table keeps its layout
-whatever a later caller asks for.  An
-upsert reads only the buckets its new rows touch, keeps the row with the
-largest order column per key, and rewrites just those buckets (dynamic
-partition overwrite).  Merging by maximum is idempotent, so replaying a batch
-after a failure cannot apply it twice, and a late line carrying an older
-answer never replaces a newer one.
+"""Keyed upserts: appended batches, merged when read, newest answer winning.
+
+An upsert stores its new rows beside the old ones and reads and rewrites none of
+them, however many keys it touches (see ``snapshots`` for the layout and for
+when batches are put together).  Readers get the row with the largest order
+column per key.  Replaying a batch after a failure adds the same rows again and
+changes nothing, and a late line carrying an older answer never replaces a newer
+one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tubelens.functions.current import latest_per_key
+from tubelens.sinks.snapshots import Store
 
-BUCKET = "bucket_of_"
-DEFAULT_BUCKETS = 64
-
-
-def _keys(key: str | list[str]) -> list[str]:
-    return [key] if isinstance(key, str) else list(key)
-
-
-def _bucketed(df: DataFrame, key: str | list[str], column: str) -> DataFrame:
-    buckets = int(column.removeprefix(BUCKET))
-    return df.withColumn(column, F.pmod(F.xxhash64(*_keys(key)), F.lit(buckets)).cast("int"))
-
-
-def _bucket_column(stored: DataFrame) -> str:
-    return next(name for name in stored.columns if name.startswith(BUCKET))
+ROWS = "rows"
 
 
 def read_standing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The standing table at ``path`` without its bucket column, or None."""
-    try:
-        stored = spark.read.parquet(path)
-        return stored.drop(_bucket_column(stored))
-    except AnalysisException:
+    """The standing table at ``path``, one row per key, or None where nothing was stored."""
+    store = Store(spark, path)
+    if ROWS not in store.tables:
         return None
+    return store.merged(store.tables[ROWS], store.notes["key"], store.notes["order"])
 
 
-def upsert_latest(updates: DataFrame, path: str, key: str | list[str], order: str = "fetched_at",
-                  buckets: int = DEFAULT_BUCKETS) -> None:
+def upsert_latest(updates: DataFrame, path: str, key: str | list[str], order: str = "fetched_at") -> None:
     """Merge ``updates`` into the table at ``path``: one row per key, largest ``order``.
 
     ``key`` is a column name or a list of them (null key values group together).
-    ``buckets`` counts for a new table only; an empty batch creates none.
+    An empty batch creates no table.
     """
-    spark = updates.sparkSession
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException as error:
-        # Any other fault must not pass for a new table, which would be overwritten.
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        stored = None
-    column = f"{BUCKET}{buckets}" if stored is None else _bucket_column(stored)
-    fresh = _bucketed(latest_per_key(updates, _keys(key), order), key, column)
-    if stored is None:
-        rows = fresh.checkpoint(eager=True)
-        if not rows.isEmpty():
-            rows.repartition(column).write.mode("overwrite").partitionBy(column).parquet(path)
+    keys = [key] if isinstance(key, str) else list(key)
+    store = Store(updates.sparkSession, path)
+    batch = store.write(latest_per_key(updates, keys, order))
+    if store.folders(batch).isEmpty():
         return
-    # At most `buckets` rows, so broadcasting them is bounded by construction;
-    # the semi-join on the partition column prunes untouched bucket folders.
-    touched = fresh.select(column).distinct()
-    current = stored.join(F.broadcast(touched), column, "left_semi")
-    merged = latest_per_key(current.unionByName(fresh), _keys(key), order).checkpoint(eager=True)
-    (merged.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+    folders = store.settled([*store.tables.get(ROWS, []), batch], keys, order)
+    store.publish({ROWS: folders}, key=keys, order=order)

@@ -1,13 +1,11 @@
 """Maintaining the monthly report while answers keep landing.
 
 The four answer tables are read as one stream (a union of four file streams).
-Every micro-batch upserts the newest line per request into four standing
-tables of current answers; the report is then recomputed from those tables
-and the (whole, never partial) request list, and replaces the stored report.
-Because current answers are merged by the latest ``fetched_at``, lines may
-arrive in any order: a detail may land before its status or page, and a late
-retry never replaces a newer answer.  Upserts are idempotent, so replaying a
-batch after a restart gives the same state.
+Every micro-batch is applied to the stored report like a night's lines (see
+``plans.nightly``): its work follows the batch, not the standing state.  Lines
+may arrive in any order: a detail may land before its status or page, and a
+late retry never replaces a newer answer.  A batch replayed after a restart is
+skipped if it was published, and applied anew if it was not.
 """
 
 from __future__ import annotations
@@ -18,19 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubelens import schemas
-from tubelens.operators.metrics import monthly_metrics, newest_month_first
+from tubelens.operators.metrics import newest_month_first
+from tubelens.plans.nightly import apply_lines, stored_report
+from tubelens.sinks.snapshots import Store
 from tubelens.sinks.tables import materialize
-from tubelens.sinks.upsert import read_standing, upsert_latest
 from tubelens.sources.landing import ANSWER_TABLES, Landing
 from tubelens.streaming.sources import answer_stream
 
-KEYS = {
-    "channel_responses": ["request_id"],
-    "playlist_pages": ["request_id", "page_token"],
-    "status_responses": ["request_id"],
-    "video_responses": ["request_id"],
-}
-
 
 def _envelope(stream: DataFrame, table: str) -> DataFrame:
     token = F.col("page_token") if table == "playlist_pages" else F.lit(None).cast("string")
@@ -38,42 +30,32 @@ def _envelope(stream: DataFrame, table: str) -> DataFrame:
                          "fetched_at", "landed_at", F.col("response").alias(table))
 
 
-def standing_landing(spark: SparkSession, requests: DataFrame, state: str) -> Landing:
-    """A landing made of the standing current-answer tables (empty where none yet)."""
-    tables = {}
-    for table in ANSWER_TABLES:
-        stored = read_standing(spark, f"{state}/{table}")
-        tables[table] = (stored.select(*spark.createDataFrame([], schemas.LANDED[table]).columns)
-                         if stored is not None else spark.createDataFrame([], schemas.LANDED[table]))
-    return Landing(channel_requests=requests, **tables)
+def batch_lines(batch: DataFrame, requests: DataFrame) -> Landing:
+    """The lines of one micro-batch as a landing."""
+    def table(name: str) -> DataFrame:
+        token = ["page_token"] if name == "playlist_pages" else []
+        return batch.where(F.col("source") == name).select(
+            "request_id", *token, "fetched_at", "landed_at", F.col(name).alias("response"))
+
+    return Landing(channel_requests=requests, **{name: table(name) for name in ANSWER_TABLES})
 
 
-def start_monthly_report(spark: SparkSession, folder: str, requests: DataFrame, state: str,
-                         report: str, checkpoint: str, available_now: bool = True):
-    """Start the stream over the four answer tables of the landing in ``folder``."""
-    streams = [_envelope(answer_stream(spark, folder, t), t) for t in ANSWER_TABLES]
+def start_monthly_report(spark: SparkSession, folder: str, requests: DataFrame, report: str, checkpoint: str,
+                         available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Start the stream over the four answer tables of the landing in ``folder``; the report's store is ``report``."""
+    streams = [_envelope(answer_stream(spark, folder, t, max_files_per_trigger), t) for t in ANSWER_TABLES]
     unioned = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        for table in ANSWER_TABLES:
-            rows = batch.where(F.col("source") == table)
-            if rows.isEmpty():
-                continue
-            columns = ["request_id"] + (["page_token"] if table == "playlist_pages" else []) + \
-                      ["fetched_at", "landed_at", F.col(table).alias("response")]
-            upsert_latest(rows.select(*columns), f"{state}/{table}", KEYS[table])
-        current = monthly_metrics(standing_landing(spark, requests, state))
-        materialize(current).write.mode("overwrite").parquet(report)
+        apply_lines(Store(spark, report), batch_lines(materialize(batch), requests), f"{checkpoint} {batch_id}")
 
     writer = unioned.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def monthly_metrics_stream(spark: SparkSession, folder: str, work: str, checkpoint: str) -> DataFrame:
-    """Run the stream over everything landed so far and return the report stored below ``work``."""
+def monthly_metrics_stream(spark: SparkSession, folder: str, report: str, checkpoint: str) -> DataFrame:
+    """Run the stream over everything landed so far and return the report stored below ``report``."""
     requests = spark.read.schema(schemas.CHANNEL_REQUESTS).parquet(f"{folder}/channel_requests.parquet")
-    query = start_monthly_report(spark, folder, requests, f"{work}/state", f"{work}/report", checkpoint)
-    query.awaitTermination()
-    return newest_month_first(spark.read.parquet(f"{work}/report"))
+    start_monthly_report(spark, folder, requests, report, checkpoint).awaitTermination()
+    return newest_month_first(stored_report(Store(spark, report)))

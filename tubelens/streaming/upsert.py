@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tubelens import schemas
 from tubelens.plans.merge import video_updates
 from tubelens.sinks.upsert import read_standing, upsert_latest
 from tubelens.streaming.sources import answer_stream
@@ -30,4 +31,7 @@ def video_answers_stream_upsert(spark: SparkSession, folder: str, table: str, ch
     """Process all landed detail answers as a stream and return the video table."""
     query = start_video_upsert(spark, folder, table, checkpoint)
     query.awaitTermination()
-    return read_standing(spark, table)
+    standing = read_standing(spark, table)
+    if standing is None:  # no answer had an item
+        return video_updates(spark.createDataFrame([], schemas.VIDEO_RESPONSES))
+    return standing
