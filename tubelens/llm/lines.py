@@ -2,59 +2,54 @@
 
 An exact set-similarity join over the lines' distinct words.  Words are ordered
 by rarity, so that two lines with a Jaccard similarity of 0.8 share a word in
-their short prefixes of rare words.  Lines with the same words are one node,
-which stands where it occurs first.  Every node first meets the earliest node
-of each of its two rarest words, which settles most members of large groups; only the
-rest meets all earlier nodes.  Length, positional and parity filters cut the
-pairs, and the words of the remaining ones are compared.  Words stand as 32-bit
-hashes throughout.
+their short prefixes of rare words.  A frequent word would bring very many lines
+together; with one more word in the prefix similar lines share two, so frequent
+words count in pairs only.  Length, positional and parity filters cut the
+candidates, and the words of the remaining ones are compared.  Words stand as
+32-bit hashes throughout.
+
+Lines with the same words are one node, which stands where it occurs first.
+Every node first meets the earliest node of each of its two rarest words, which
+settles most members of large groups; only the rest meets all earlier nodes.
 
 A line is removed if any earlier line (by doc_id and position) matches it,
-whether that one stays or not.  Lines of fewer than ``LEAST_WORDS`` distinct
-words always stay: headings and list marks recur in unrelated texts.  Null
-texts stay null, a text may become empty; ``doc_id`` identifies a row.
+whether that one stays or not; of lines with the same words the first one
+counts.  Lines without words always stay.  Null texts stay null, a text may
+become empty; ``doc_id`` identifies a row.
 """
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tubelens.llm.text import small_side, words
+from tubelens.llm.text import small_side, stored, words
 
 SIMILARITY = 0.8
-LEAST_WORDS = 5
-# Word counts are kept for so many hash buckets, as logarithms that fit a byte each.
-BUCKETS = 2**17
-
-
-def split_lines(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-
-
-def word_set(content: Column) -> Column:
-    return F.array_distinct(F.transform(words(F.lower(content)), lambda word: F.hash(word)))
+# Words are counted by so many hash buckets, as logarithms that fit a byte each.
+BUCKETS = 2**19
+FREQUENT = 512
+PLACE = ["doc_id", "line"]
 
 
 def bucket(word: Column) -> Column:
     return F.pmod(word, F.lit(BUCKETS))
 
 
-def word_frequencies(sets: DataFrame) -> bytes:
-    """How often the words of each hash bucket occur in all word sets (``found``), one byte a bucket."""
-    counts = sets.select(F.explode("found").alias("word")).groupBy(bucket(F.col("word")).alias("b"))
-    frequencies = bytearray(BUCKETS)
-    for row in counts.agg(F.least(F.lit(255), F.floor(6 * F.log2(F.count("*")))).cast("int").alias("size")).collect():
-        frequencies[row["b"]] = row["size"]
-    return bytes(frequencies)
+def hashed_words(content: Column) -> Column:
+    return F.transform(words(F.lower(content)), lambda word: F.hash(word))
 
 
-def by_rarity(found: Column, frequencies: bytes) -> Column:
-    """The words of a set, rare ones first; the order is the same for all lines."""
-    table = F.lit(bytearray(frequencies))
-    ordered = F.sort_array(F.transform(found, lambda word: F.struct(
-        F.substring(table, bucket(word) + 1, F.lit(1)).alias("frequency"), word.alias("word"))))
-    return ordered["word"]
+def word_frequencies(docs: DataFrame) -> bytes:
+    """How often the words of each hash bucket occur in all texts, one byte a bucket."""
+    every = docs.select(F.explode(words(F.lower("text"))).alias("word"))
+    level = F.least(F.lit(255), F.floor(6 * F.log2(F.count("*")))).cast("int")
+    levels = bytearray(BUCKETS)
+    for row in every.groupBy(bucket(F.hash("word")).alias("b")).agg(level.alias("level")).collect():
+        levels[row["b"]] = row["level"]
+    return bytes(levels)
 
 
 def needed(a: Column, b: Column, similarity: float) -> Column:
@@ -71,71 +66,107 @@ def parity(found: Column) -> Column:
         "shiftleft", F.lit(1).cast("long"), F.shiftright(word, 17).bitwiseAND(F.lit(63)))))
 
 
+def described_lines(docs: DataFrame, similarity: float) -> DataFrame:
+    """Every line with words: its place, the digest, size and parity of its word set, and its prefix.
+
+    ``prefix`` holds the rarest words and ``rare`` tells how many of them count alone.
+    """
+    table = F.lit(bytearray(word_frequencies(docs)))
+    frequent = F.lit(bytearray([min(255, int(6 * log2(FREQUENT)))]))
+    ordered = F.sort_array(F.transform("found", lambda word: F.struct(
+        F.substring(table, bucket(word) + 1, F.lit(1)).alias("level"), word.alias("word"))))
+    size = F.size("found")
+    length = size - F.ceil(size * F.lit(similarity) - 1e-9).cast("int") + 1
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    sets = lines.select(*PLACE, F.array_sort(F.array_distinct(hashed_words(F.col("content")))).alias("found"))
+    return (sets.where(size > 0)
+            .select(*PLACE, F.xxhash64("found").alias("set"), size.alias("size"), parity(F.col("found")).alias("parity"),
+                    length.alias("length"), F.slice(ordered, F.lit(1), length + 1).alias("first"))
+            .select(*PLACE, "set", "size", "parity", F.col("first.word").alias("prefix"),
+                    F.least("length", F.size(F.filter("first", lambda w: w["level"] < frequent))).alias("rare")))
+
+
 def could_match(similarity: float) -> Column:
-    """Length, positional and parity filters for an entry and an earlier one (columns ending in 0).
+    """Order, length, positional and parity filters for an entry and an earlier one (columns ending in 0).
 
     They drop no pair that is similar enough.
     """
+    earlier = (F.col("doc_id0") < F.col("doc_id")) | ((F.col("doc_id0") == F.col("doc_id")) & (F.col("line0") < F.col("line")))
     smaller, larger = F.least("size", "size0"), F.greatest("size", "size0")
     rest = F.least(F.col("size") - F.col("at"), F.col("size0") - F.col("at0"))
-    before = F.least("at", "at0")
     least = needed(F.col("size"), F.col("size0"), similarity)
     apart = F.col("size") + F.col("size0") - 2 * least
     differ = F.bit_count(F.col("parity").bitwiseXOR(F.col("parity0")))
-    return (smaller >= larger * similarity - 1e-9) & (before + rest >= least) & (differ <= apart)
+    return (earlier & (smaller >= larger * similarity - 1e-9) & (F.least("at", "at0") + rest >= least)
+            & (differ <= apart))
 
 
-def matched(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """Nodes (place) of ``pairs`` (place, place0) whose words are similar enough."""
-    pairs = pairs.distinct().checkpoint()
-    wanted = pairs.select("place").union(pairs.select("place0")).distinct()
-    sets = nodes.select("place", "words").join(small_side(wanted), "place", "left_semi").checkpoint()
-    both = pairs.join(sets, "place").join(sets.toDF("place0", "words0"), "place0")
-    shared = F.size(F.array_intersect("words", "words0"))
-    return (both.where(shared >= needed(F.size("words"), F.size("words0"), similarity))
-            .select("place").distinct().checkpoint())
+def entries(nodes: DataFrame, keys: Column) -> DataFrame:
+    """A row for each of the ``keys`` (at, key) of every node, with what the filters need."""
+    return nodes.select(*PLACE, "size", "parity", F.inline(keys))
+
+
+def as_earlier(rows: DataFrame) -> DataFrame:
+    return rows.select("key", *[F.col(name).alias(f"{name}0") for name in rows.columns if name != "key"])
+
+
+def rarest_two() -> Column:
+    return F.transform(F.slice("prefix", 1, 2), lambda word, at: F.struct(at.alias("at"), word.cast("long").alias("key")))
 
 
-def entries(nodes: DataFrame, length: Column) -> DataFrame:
-    """A row for each of the first ``length`` words of every node, with what the filters need."""
-    return nodes.select("place", "size", "parity", F.posexplode(F.slice("words", F.lit(1), length)).alias("at", "word"))
+def all_keys() -> Column:
+    """Rare words of the prefix alone, frequent ones in pairs."""
+    alone = F.transform(F.slice("prefix", F.lit(1), F.col("rare")),
+                        lambda word, at: F.struct(at.alias("at"), word.cast("long").alias("key")))
+    frequent = F.slice("prefix", F.col("rare") + 1, F.size("prefix"))
+    pairs = F.transform(frequent, lambda word, at: F.transform(
+        F.slice(frequent, at + 2, F.size("prefix")),
+        lambda other: F.struct((F.col("rare") + at).alias("at"), F.xxhash64(word, other).alias("key"))))
+    # Where all the prefix is rare, its last word is the one added for pairs.
+    return F.when(F.size(frequent) < 2, alone).otherwise(F.concat(alone, F.flatten(pairs)))
+
+
+def matched(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Places among ``pairs`` (of places, the earlier one ending in 0) whose words are similar enough."""
+    pairs = stored(pairs.select(*PLACE, "doc_id0", "line0").distinct())
+    wanted = pairs.select(*PLACE).union(pairs.select("doc_id0", "line0")).distinct()
+    texts = docs.join(small_side(wanted.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))), "doc_id")
+    sets = stored(texts.select("doc_id", "lines", F.split("text", "\n").alias("content"))
+                  .select("doc_id", F.explode("lines").alias("line"), "content")
+                  .select(*PLACE, F.array_distinct(hashed_words(F.get("content", F.col("line")))).alias("words")))
+    both = pairs.join(sets, PLACE).join(sets.toDF("doc_id0", "line0", "words0"), ["doc_id0", "line0"])
+    shared = F.size(F.array_intersect("words", "words0"))
+    return stored(both.where(shared >= needed(F.size("words"), F.size("words0"), similarity)).select(*PLACE).distinct())
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The lines to remove: doc_id and line (from 0)."""
-    # Texts are cut into words once; the filter comes after, or it would build every set again.
-    sets = split_lines(docs).select(F.struct("doc_id", "line").alias("place"),
-                                    F.sort_array(word_set(F.col("content"))).alias("found")).checkpoint()
-    sets = sets.where(F.size("found") >= LEAST_WORDS).withColumn("set", F.xxhash64("found"))
-    ordered = by_rarity(F.col("found"), word_frequencies(sets))
-    firsts = sets.groupBy("set").agg(F.min("place").alias("first"))
-    nodes = (sets.join(firsts.select(F.col("first").alias("place")), "place", "left_semi")
-             .select("place", ordered.alias("words"), F.size("found").alias("size"),
-                     parity(F.col("found")).alias("parity")).checkpoint())
-    prefix = F.col("size") - F.ceil(F.col("size") * F.lit(similarity) - 1e-9).cast("int") + 1
-    earlier = F.struct(*[F.col(name).alias(f"{name}0") for name in ("place", "size", "at", "parity")])
-
-    rarest = entries(nodes, F.lit(2))
-    heads = rarest.groupBy("word").agg(F.min(earlier).alias("head"), F.count("*").alias("nodes"))
-    with_head = rarest.join(heads.where("nodes > 1").select("word", "head.*"), "word")
-    likely = with_head.where((F.col("place0") < F.col("place")) & could_match(similarity))
-    settled = matched(likely.select("place", "place0"), nodes, similarity)
-
-    rest = entries(nodes.join(small_side(settled), "place", "left_anti"), prefix).join(
-        entries(nodes, prefix).select("word", earlier.alias("e")).select("word", "e.*"), "word")
-    late = matched(rest.where((F.col("place0") < F.col("place")) & could_match(similarity)).select("place", "place0"),
-                   nodes, similarity)
-
-    near = settled.union(late).select(F.col("place").alias("first"), F.lit(True).alias("near"))
-    return (sets.select("place", "set").join(firsts.join(near, "first", "left"), "set")
-            .where(F.col("near").isNotNull() | (F.col("place") != F.col("first"))).select("place.*"))
+    docs = docs.select("doc_id", "text")
+    lines = stored(described_lines(docs, similarity))
+    groups = lines.groupBy("set").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = stored(lines.select(*PLACE, "set").join(small_side(groups), "set")
+                    .where(F.struct(*PLACE) != F.col("first")).select(*PLACE))
+    nodes = lines.join(small_side(copies), PLACE, "left_anti")
+
+    rarest = entries(nodes, rarest_two())
+    heads = as_earlier(rarest.groupBy("key").agg(F.min(F.struct(*PLACE, "size", "parity", "at")).alias("head"),
+                                                 F.count("*").alias("n")).where("n > 1").select("key", "head.*"))
+    settled = matched(rarest.join(heads, "key").where(could_match(similarity)), docs, similarity)
+    rest = entries(nodes.join(small_side(settled), PLACE, "left_anti"), all_keys())
+    late = matched(rest.join(as_earlier(entries(nodes, all_keys())), "key").where(could_match(similarity)), docs, similarity)
+
+    near = lines.select(*PLACE, "set").join(small_side(settled.union(late)), PLACE, "left_semi").select("set").distinct()
+    return lines.select(*PLACE, "set").join(small_side(near), "set", "left_semi").select(*PLACE).union(copies).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with the repeated lines cut out of ``text``; every row and column stays."""
     gone = (repeated_lines(docs, similarity).groupBy(F.col("doc_id").alias("_of"))
             .agg(F.collect_set("line").alias("_gone")))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    joined = docs.join(gone, F.col("doc_id") == F.col("_of"), "left")
+    every = F.split("text", "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("_gone"))
+    kept = F.array_join(F.transform(left, lambda at: F.get(F.col("_lines"), at)), "\n")
+    joined = docs.join(gone, F.col("doc_id") == F.col("_of"), "left").withColumn(
+        "_lines", F.when(F.col("_gone").isNotNull(), every))
     return joined.select(*[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text")
                            if name == "text" else F.col(name) for name in docs.columns])
