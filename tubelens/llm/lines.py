@@ -9,7 +9,7 @@ candidates, and the words of the remaining ones are compared.  Words stand as
 32-bit hashes throughout.
 
 Lines with the same words are one node, which stands where it occurs first.
-Every node first meets the earliest node of each of its two rarest words, which
+Every node first meets the earliest node of each of two prefix words, which
 settles most members of large groups; only the rest meets all earlier nodes.
 
 A line is removed if any earlier line (by doc_id and position) matches it,
@@ -63,7 +63,21 @@ def parity(found: Column) -> Column:
     Where two sets' parities differ, at least one word is in only one of them.
     """
     return F.aggregate(found, F.lit(0).cast("long"), lambda seen, word: seen.bitwiseXOR(F.call_function(
-        "shiftleft", F.lit(1).cast("long"), F.shiftright(word, 17).bitwiseAND(F.lit(63)))))
+        "shiftleft", F.lit(1).cast("long"), F.shiftright(word, 17).bitwiseAND(F.lit(63)).cast("int"))))
+
+
+def by_rarity(content: Column, frequencies: bytes) -> Column:
+    """The distinct words of a text as numbers, rare ones first; the order is the same for all texts.
+
+    The upper half of a number is the word's frequency, the lower half its hash.
+    """
+    table = F.lit(bytearray(frequencies))
+
+    def number(word: Column) -> Column:
+        level = F.conv(F.hex(F.substring(table, bucket(F.hash(word)) + 1, F.lit(1))), 16, 10).cast("long")
+        return level * 2**32 + F.hash(word).cast("long") + 2**31
+
+    return F.sort_array(F.array_distinct(F.transform(words(F.lower(content)), number)))
 
 
 def described_lines(docs: DataFrame, similarity: float) -> DataFrame:
@@ -71,19 +85,14 @@ def described_lines(docs: DataFrame, similarity: float) -> DataFrame:
 
     ``prefix`` holds the rarest words and ``rare`` tells how many of them count alone.
     """
-    table = F.lit(bytearray(word_frequencies(docs)))
-    frequent = F.lit(bytearray([min(255, int(6 * log2(FREQUENT)))]))
-    ordered = F.sort_array(F.transform("found", lambda word: F.struct(
-        F.substring(table, bucket(word) + 1, F.lit(1)).alias("level"), word.alias("word"))))
+    frequent = min(255, int(6 * log2(FREQUENT))) * 2**32
     size = F.size("found")
     length = size - F.ceil(size * F.lit(similarity) - 1e-9).cast("int") + 1
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    sets = lines.select(*PLACE, F.array_sort(F.array_distinct(hashed_words(F.col("content")))).alias("found"))
-    return (sets.where(size > 0)
+    return (lines.select(*PLACE, by_rarity(F.col("content"), word_frequencies(docs)).alias("found")).where(size > 0)
             .select(*PLACE, F.xxhash64("found").alias("set"), size.alias("size"), parity(F.col("found")).alias("parity"),
-                    length.alias("length"), F.slice(ordered, F.lit(1), length + 1).alias("first"))
-            .select(*PLACE, "set", "size", "parity", F.col("first.word").alias("prefix"),
-                    F.least("length", F.size(F.filter("first", lambda w: w["level"] < frequent))).alias("rare")))
+                    length.alias("length"), F.slice("found", F.lit(1), length + 1).alias("prefix"))
+            .withColumn("rare", F.least("length", F.size(F.filter("prefix", lambda word: word < frequent)))))
 
 
 def could_match(similarity: float) -> Column:
@@ -110,14 +119,17 @@ def as_earlier(rows: DataFrame) -> DataFrame:
     return rows.select("key", *[F.col(name).alias(f"{name}0") for name in rows.columns if name != "key"])
 
 
-def rarest_two() -> Column:
-    return F.transform(F.slice("prefix", 1, 2), lambda word, at: F.struct(at.alias("at"), word.cast("long").alias("key")))
+def last_two() -> Column:
+    """The last two words of the prefix alone: a copy's own changes mostly come before them."""
+    before = F.greatest(F.col("length") - 2, F.lit(0))
+    return F.transform(F.slice("prefix", before + 1, F.least("length", F.lit(2))),
+                       lambda word, at: F.struct((before + at).alias("at"), word.alias("key")))
 
 
 def all_keys() -> Column:
     """Rare words of the prefix alone, frequent ones in pairs."""
     alone = F.transform(F.slice("prefix", F.lit(1), F.col("rare")),
-                        lambda word, at: F.struct(at.alias("at"), word.cast("long").alias("key")))
+                        lambda word, at: F.struct(at.alias("at"), word.alias("key")))
     frequent = F.slice("prefix", F.col("rare") + 1, F.size("prefix"))
     pairs = F.transform(frequent, lambda word, at: F.transform(
         F.slice(frequent, at + 2, F.size("prefix")),
@@ -148,10 +160,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
                     .where(F.struct(*PLACE) != F.col("first")).select(*PLACE))
     nodes = lines.join(small_side(copies), PLACE, "left_anti")
 
-    rarest = entries(nodes, rarest_two())
-    heads = as_earlier(rarest.groupBy("key").agg(F.min(F.struct(*PLACE, "size", "parity", "at")).alias("head"),
+    some = entries(nodes, last_two())
+    heads = as_earlier(some.groupBy("key").agg(F.min(F.struct(*PLACE, "size", "parity", "at")).alias("head"),
                                                  F.count("*").alias("n")).where("n > 1").select("key", "head.*"))
-    settled = matched(rarest.join(heads, "key").where(could_match(similarity)), docs, similarity)
+    settled = matched(some.join(heads, "key").where(could_match(similarity)), docs, similarity)
     rest = entries(nodes.join(small_side(settled), PLACE, "left_anti"), all_keys())
     late = matched(rest.join(as_earlier(entries(nodes, all_keys())), "key").where(could_match(similarity)), docs, similarity)
 

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tubelens.llm.text import let, small_side, words
+from tubelens.llm.text import let, small_side, stored, words
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -246,7 +246,7 @@ def links_of_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> Data
                 .join(values.toDF("second", "right", "right_family", "right_size"), "second")
                 .where(~F.coalesce(F.col("left_family") == F.col("right_family"), F.lit(False)))
                 .where(similar(F.least("left_size", "right_size"), F.col("left_size") + F.col("right_size"), similarity)))
-    left = promising(compared, similarity).checkpoint()
+    left = stored(promising(compared, similarity))
     found = sets.select("doc_id", "shingles")
     both = left.join(found.toDF("first", "a"), "first").join(found.toDF("second", "b"), "second")
     links = both.where(similar(F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b"), similarity))
@@ -261,17 +261,17 @@ def similar_nodes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     A node has one row or more; their ``n_links`` add up to the number of nodes
     similar to it, and the rows of all nodes connect what the links connect.
     """
-    prefix = prefixes(texts, similarity).checkpoint()
+    prefix = stored(prefixes(texts, similarity))
     met = (prefix.select("doc_id", F.explode("rare").alias("shingle")).repartition("shingle")
            .groupBy("shingle").agg(F.sort_array(F.collect_list("doc_id")).alias("nodes")).where("size(nodes) > 1"))
-    pairs = (met.select("nodes", F.posexplode("nodes").alias("at", "first"))
-             .select("first", F.explode(F.slice("nodes", F.col("at") + 2, F.size("nodes"))).alias("second"))
-             .distinct().checkpoint())
+    pairs = stored(met.select("nodes", F.posexplode("nodes").alias("at", "first"))
+                   .select("first", F.explode(F.slice("nodes", F.col("at") + 2, F.size("nodes"))).alias("second"))
+                   .distinct())
     family = families(prefix)
-    wanted = pairs.select(F.explode(F.array("first", "second")).alias("doc_id")).distinct().join(
-        family, "doc_id", "full").checkpoint()
-    sets = texts.join(small_side(wanted), "doc_id").select("doc_id", "family", shingles(F.col("text")).alias("shingles")).mapInPandas(
-        sketch, "doc_id long, family long, shingles array<long>, min_hashes binary").checkpoint()
+    wanted = stored(pairs.select(F.explode(F.array("first", "second")).alias("doc_id")).distinct().join(
+        family, "doc_id", "full"))
+    found = texts.join(small_side(wanted), "doc_id").select("doc_id", "family", shingles(F.col("text")).alias("shingles"))
+    sets = stored(found.mapInPandas(sketch, "doc_id long, family long, shingles array<long>, min_hashes binary"))
     return links_of_pairs(pairs, sets, similarity).union(links_in_families(sets, similarity))
 
 
@@ -282,12 +282,12 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     different sets of shingles similar to its own, ``n_copies`` the number of
     documents with the same shingles, itself included.
     """
-    named = docs.select("doc_id", shingles(F.col("text")).alias("shingles")).mapInPandas(
-        name_sets, "doc_id long, set_id binary").checkpoint()
+    named = stored(docs.select("doc_id", shingles(F.col("text")).alias("shingles")).mapInPandas(
+        name_sets, "doc_id long, set_id binary"))
     sets = named.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies"))
-    later = named.join(sets, "set_id").where("doc_id <> node").select("doc_id").checkpoint()
+    later = stored(named.join(sets, "set_id").where("doc_id <> node").select("doc_id"))
     texts = docs.select("doc_id", "text").join(small_side(later), "doc_id", "left_anti")
-    links = similar_nodes(texts, similarity).checkpoint()
+    links = stored(similar_nodes(texts, similarity))
     found = components(links.select(F.col("node").alias("first"), F.col("reached").alias("second"))).join(
         links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node")
     classes = sets.join(found, "node", "left").select(
