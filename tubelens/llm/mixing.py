@@ -99,13 +99,16 @@ def first_words(text: Column, count: Column) -> Column:
 def repeated_documents(mixed: DataFrame) -> DataFrame:
     """One row per copy that the mix takes, numbered by ``repetition`` from 1.
 
+    Documents that have a column of that name already keep it, without the number.
     Copies are whole but for the one document a source takes in part, whose
     last copy ends with the last word taken.
     """
     copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
     taken = mixed.where((F.col("_size") > 0) & (F.col("_taken") > 0))
-    rows = taken.withColumn("repetition", F.explode(F.sequence(F.lit(1), copies)))
-    left = F.col("_taken") - (F.col("repetition") - 1) * F.col("_size")
+    rows = taken.withColumn("_nth", F.explode(F.sequence(F.lit(1), copies)))
+    left = F.col("_taken") - (F.col("_nth") - 1) * F.col("_size")
+    if "repetition" not in mixed.columns:
+        rows = rows.withColumn("repetition", F.col("_nth"))
     return (rows.withColumn("text", F.when(left < F.col("_size"), first_words(F.col("text"), left))
                             .otherwise(F.col("text")))
-            .drop("_size", "_source_size", "_target", "_taken"))
+            .drop("_size", "_source_size", "_target", "_taken", "_nth"))
