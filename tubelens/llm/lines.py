@@ -95,19 +95,23 @@ def described_lines(docs: DataFrame, similarity: float) -> DataFrame:
             .withColumn("rare", F.least("length", F.size(F.filter("prefix", lambda word: word < frequent)))))
 
 
+def differing() -> Column:
+    """Least number of words that only one of two sets has, by their parities."""
+    return F.bit_count(F.col("parity").bitwiseXOR(F.col("parity0")))
+
+
 def could_match(similarity: float) -> Column:
     """Order, length, positional and parity filters for an entry and an earlier one (columns ending in 0).
 
-    They drop no pair that is similar enough.
+    They drop no pair that is similar enough.  Settled nodes (negative size) are
+    met by others but look for no match themselves.
     """
     earlier = (F.col("doc_id0") < F.col("doc_id")) | ((F.col("doc_id0") == F.col("doc_id")) & (F.col("line0") < F.col("line")))
-    smaller, larger = F.least("size", "size0"), F.greatest("size", "size0")
-    rest = F.least(F.col("size") - F.col("at"), F.col("size0") - F.col("at0"))
-    least = needed(F.col("size"), F.col("size0"), similarity)
-    apart = F.col("size") + F.col("size0") - 2 * least
-    differ = F.bit_count(F.col("parity").bitwiseXOR(F.col("parity0")))
-    return (earlier & (smaller >= larger * similarity - 1e-9) & (F.least("at", "at0") + rest >= least)
-            & (differ <= apart))
+    size, size0 = F.col("size"), F.abs("size0")
+    rest = F.least(size - F.col("at"), size0 - F.col("at0"))
+    least = needed(size, size0, similarity)
+    return F.when(size > 0, earlier & (F.least(size, size0) >= F.greatest(size, size0) * similarity - 1e-9)
+                  & (F.least("at", "at0") + rest >= least) & (differing() <= size + size0 - 2 * least))
 
 
 def entries(nodes: DataFrame, keys: Column) -> DataFrame:
@@ -115,8 +119,15 @@ def entries(nodes: DataFrame, keys: Column) -> DataFrame:
     return nodes.select(*PLACE, "size", "parity", F.inline(keys))
 
 
-def as_earlier(rows: DataFrame) -> DataFrame:
-    return rows.select("key", *[F.col(name).alias(f"{name}0") for name in rows.columns if name != "key"])
+def candidates(asking: DataFrame, met: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of entries with one key that could match; columns of ``met`` end in 0.
+
+    Renamed only after the join, so that a table joined with itself is shuffled once.
+    """
+    both = asking.alias("a").join(met.alias("b"), F.col("a.key") == F.col("b.key"))
+    names = (*PLACE, "size", "parity", "at")
+    return both.select(*[F.col(f"a.{name}") for name in names],
+                       *[F.col(f"b.{name}").alias(f"{name}0") for name in names]).where(could_match(similarity))
 
 
 def last_two() -> Column:
@@ -151,6 +162,29 @@ def matched(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     return stored(both.where(shared >= needed(F.size("words"), F.size("words0"), similarity)).select(*PLACE).distinct())
 
 
+def settled_by_heads(nodes: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Places of nodes that match the earliest node with one of their last two prefix words."""
+    some = entries(nodes, last_two())
+    heads = some.groupBy("key").agg(F.min(F.struct(*PLACE, "size", "parity", "at")).alias("head"), F.count("*").alias("n"))
+    return matched(candidates(some, heads.where("n > 1").select("key", "head.*"), similarity), docs, similarity)
+
+
+def settled_by_search(nodes: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Places of nodes that match any earlier node.
+
+    Every node first tries its likeliest candidate, so a large group costs a row
+    per node; only those that fail with it and have others try them all.
+    """
+    place, every = F.struct("doc_id0", "line0"), entries(nodes, all_keys())
+    likeliest = stored(candidates(every, every, similarity).groupBy(*PLACE).agg(
+        F.min(F.struct(differing().alias("differ"), "doc_id0", "line0")).alias("best"),
+        (F.min(place) != F.max(place)).alias("others")).select(*PLACE, "best.doc_id0", "best.line0", "others"))
+    found = matched(likeliest, docs, similarity)
+    left = stored(likeliest.where("others").select(*PLACE).join(small_side(found), PLACE, "left_anti"))
+    asking = stored(entries(nodes.join(small_side(left), PLACE, "left_semi"), all_keys()))
+    return found.union(matched(candidates(small_side(asking), every, similarity), docs, similarity))
+
+
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The lines to remove: doc_id and line (from 0)."""
     docs = docs.select("doc_id", "text")
@@ -159,13 +193,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     copies = stored(lines.select(*PLACE, "set").join(small_side(groups), "set")
                     .where(F.struct(*PLACE) != F.col("first")).select(*PLACE))
     nodes = lines.join(small_side(copies), PLACE, "left_anti")
-
-    some = entries(nodes, last_two())
-    heads = as_earlier(some.groupBy("key").agg(F.min(F.struct(*PLACE, "size", "parity", "at")).alias("head"),
-                                                 F.count("*").alias("n")).where("n > 1").select("key", "head.*"))
-    settled = matched(some.join(heads, "key").where(could_match(similarity)), docs, similarity)
-    rest = entries(nodes.join(small_side(settled), PLACE, "left_anti"), all_keys())
-    late = matched(rest.join(as_earlier(entries(nodes, all_keys())), "key").where(could_match(similarity)), docs, similarity)
+    settled = settled_by_heads(nodes, docs, similarity)
+    marked = nodes.join(small_side(settled.withColumn("settled", F.lit(True))), PLACE, "left").withColumn(
+        "size", F.when(F.col("settled"), -F.col("size")).otherwise(F.col("size")))
+    late = settled_by_search(stored(marked.select(*PLACE, "size", "parity", "length", "prefix", "rare")), docs, similarity)
 
     near = lines.select(*PLACE, "set").join(small_side(settled.union(late)), PLACE, "left_semi").select("set").distinct()
     return lines.select(*PLACE, "set").join(small_side(near), "set", "left_semi").select(*PLACE).union(copies).distinct()
