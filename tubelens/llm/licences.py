@@ -22,7 +22,11 @@ KNOWN = Path(__file__).with_name("licences")
 EQUIVALENT = [("licence", "license"), ("sub-license", "sublicense"), ("non-commercial", "noncommercial"),
               ("copyright holder", "copyright owner"), ("organisation", "organization"), ("favour", "favor"),
               ("http://", "https://"), ("&", "and"), ("version ", ""), ("the ", "")]
-COPYRIGHT = r"(?m)^\W*(?:copyright|\(c\)|©)\s*(?:\(c\)|©)?\s*(?:[0-9<\[{].*)?$|^\W*all rights reserved\W*$"
+# Lines that name an owner: "copyright", a sign, years or a short name, but no sentence about copyright.
+COPYRIGHT = (r"(?m)^\W*(?:copyright|\(c\)|©)\s*(?:\(c\)|©)?\s*(?:[0-9<\[{].*|(?:by )?[^\s.;:]+(?: [^\s;:]+){0,5})?$"
+             r"|^\W*all rights reserved\W*$")
+# A first line that only names the licence.
+TITLE = r"^\s*(?:the )?[\w.,() -]{2,60} license(?: \([\w. -]+\))?\W*\n"
 
 
 def canonical(text: Column) -> Column:
@@ -30,6 +34,7 @@ def canonical(text: Column) -> Column:
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT, "")
     for spelling, usual in EQUIVALENT:
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))
+    plain = F.regexp_replace(F.regexp_replace(plain, r"\A\s+", ""), r"\A" + TITLE[1:], "")
     lines = F.split(F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " "), "\n")
     return F.array_remove(F.transform(lines, lambda line: F.trim(line)), "")
 
