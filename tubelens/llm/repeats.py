@@ -21,8 +21,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tubelens.llm.text import small_side, stored
+
 LENGTH, GRAM = 100, 32
 STRETCHES_PER_TASK = 20_000
+# Keys with more different stretches than this are compared string by string, over all tasks.
+CROWDED = 5_000
 
 BASE = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(3).integers(1, 2**63, size=256, dtype=np.uint64)
@@ -103,6 +107,7 @@ def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             data = as_bytes(text)
             pieces = [data[r["start"]:r["start"] + r["starts"] + LENGTH - 1] for r in found]
             yield pd.DataFrame({"doc_id": doc, "start": [r["start"] for r in found], "key": [r["key"] for r in found],
+                                "crowded": [r["crowded"] for r in found],
                                 "content": pieces})
 
 
@@ -125,28 +130,49 @@ def later_strings(stretch: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": doc[first], "start": at[first], "end": at[last] + LENGTH})
 
 
+def each_string(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for doc, start, content in zip(batch["doc_id"], batch["start"], batch["content"]):
+            hashes = fingerprints(np.frombuffer(content, dtype=np.uint8), LENGTH).view(np.int64)
+            yield pd.DataFrame({"doc_id": doc, "start": np.arange(start, start + len(hashes)), "string": hashes})
+
+
+def later_strings_of_crowds(pieces: DataFrame) -> DataFrame:
+    """The same as ``later_strings`` for keys with very many stretches: no task holds all of one key."""
+    strings = stored(pieces.mapInPandas(each_string, "doc_id long, start int, string long"))
+    place = F.struct("doc_id", "start")
+    firsts = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return strings.join(firsts, "string").where(place != F.col("first")).select(
+        "doc_id", "start", (F.col("start") + LENGTH).alias("end"))
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Byte ranges [start, end) covered by repeated strings: doc_id, start, end; they may overlap."""
     texts = docs.select("doc_id", "text")
-    found = texts.mapInPandas(keyed, "doc_id long, key long, start int, starts int, recurs boolean, digest long")
+    every = stored(texts.mapInPandas(
+        keyed, "doc_id long, key long, start int, starts int, recurs boolean, digest long"))
+    # Most keys occur once, with a gram that does not recur: no string with them is repeated.
+    keys = every.groupBy("key").agg(F.count("*").alias("n"), F.max("recurs").alias("recurs")).where("n > 1 or recurs")
+    found = stored(every.join(small_side(keys.select("key")), "key", "left_semi"))
     place = F.struct("doc_id", "start")
-    distinct = found.groupBy("key", "digest", "starts").agg(
-        F.min(place).alias("first"), F.count("*").alias("n"), F.max("recurs").alias("recurs"))
+    distinct = stored(found.groupBy("key", "digest", "starts").agg(
+        F.min(place).alias("first"), F.count("*").alias("n"), F.max("recurs").alias("recurs")))
     copied = distinct.where("n > 1").select("key", "digest", "starts", "first")
     copies = found.join(copied, ["key", "digest", "starts"]).where(place != F.col("first")).select(
         "doc_id", "start", (F.col("start") + F.col("starts") + LENGTH - 1).alias("end"))
 
     # Stretches that differ may still share strings; one whose key's gram recurs may repeat itself.
-    again = distinct.groupBy("key").agg(F.count("*").alias("n"), F.max("recurs").alias("recurs"))
-    listed = (distinct.join(again.where((F.col("n") > 1) | F.col("recurs")).select("key"), "key", "left_semi")
-              .select("first.*", "key", "starts").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("key", "start", "starts")).alias("found")))
-    pieces = texts.join(listed, "doc_id").mapInPandas(
-        cut_out, "doc_id long, start int, key long, content binary").checkpoint()
-    tasks = pieces.count() // STRETCHES_PER_TASK + 1
-    inside = (pieces.groupBy(F.pmod("key", F.lit(tasks)))
+    again = distinct.groupBy("key").agg(F.count("*").alias("n"), F.max("recurs").alias("recurs")).where("n > 1 or recurs")
+    listed = (distinct.drop("n", "recurs").join(again.select("key", (F.col("n") > CROWDED).alias("crowded")), "key")
+              .select("first.*", "key", "starts", "crowded").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("key", "start", "starts", "crowded")).alias("found")))
+    pieces = stored(texts.join(listed, "doc_id").mapInPandas(
+        cut_out, "doc_id long, start int, key long, crowded boolean, content binary"))
+    few = pieces.where("not crowded").drop("crowded")
+    tasks = few.count() // STRETCHES_PER_TASK + 1
+    inside = (few.groupBy(F.pmod("key", F.lit(tasks)))
               .applyInPandas(lambda rows: later_strings(rows), "doc_id long, start int, end int"))
-    return copies.union(inside)
+    return copies.union(inside).union(later_strings_of_crowds(pieces.where("crowded")))
 
 
 def kept_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
