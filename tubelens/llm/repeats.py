@@ -87,28 +87,38 @@ def as_bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
+def together(docs: list, columns: dict[str, list]) -> pd.DataFrame:
+    """One table from the arrays that each of ``docs`` gave for every column."""
+    counts = [len(part) for part in next(iter(columns.values()))]
+    return pd.DataFrame({"doc_id": np.repeat(np.array(docs), counts)}
+                        | {name: np.concatenate(parts) for name, parts in columns.items()})
+
+
 def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
+        docs, found = [], {name: [] for name in ("key", "start", "starts", "recurs", "digest")}
         for doc, text in zip(batch["doc_id"], batch["text"]):
             data = np.frombuffer(as_bytes(text), dtype=np.uint8)
             if len(data) >= LENGTH:
                 keys, starts, counts, recurs = stretches(data)
-                rows.append(pd.DataFrame({"doc_id": doc, "key": keys, "start": starts, "starts": counts,
-                                          "recurs": recurs,
-                                          "digest": digests(data, starts, starts + counts + LENGTH - 1)}))
-        if rows:
-            yield pd.concat(rows)
+                docs.append(doc)
+                for name, part in zip(found, (keys, starts, counts, recurs,
+                                              digests(data, starts, starts + counts + LENGTH - 1))):
+                    found[name].append(part)
+        if docs:
+            yield together(docs, found)
 
 
 def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for doc, text, found in zip(batch["doc_id"], batch["text"], batch["found"]):
+        if not len(batch):
+            continue
+        pieces = []
+        for text, starts, counts in zip(batch["text"], batch["start"], batch["starts"]):
             data = as_bytes(text)
-            pieces = [data[r["start"]:r["start"] + r["starts"] + LENGTH - 1] for r in found]
-            yield pd.DataFrame({"doc_id": doc, "start": [r["start"] for r in found], "key": [r["key"] for r in found],
-                                "crowded": [r["crowded"] for r in found],
-                                "content": pieces})
+            pieces += [data[at:at + count + LENGTH - 1] for at, count in zip(starts.tolist(), counts.tolist())]
+        rows = together(list(batch["doc_id"]), {name: list(batch[name]) for name in ("start", "key", "crowded")})
+        yield rows.assign(content=pieces)
 
 
 def later_strings(stretch: pd.DataFrame) -> pd.DataFrame:
@@ -165,8 +175,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     again = distinct.groupBy("key").agg(F.count("*").alias("n"), F.max("recurs").alias("recurs")).where("n > 1 or recurs")
     listed = (distinct.drop("n", "recurs").join(again.select("key", (F.col("n") > CROWDED).alias("crowded")), "key")
               .select("first.*", "key", "starts", "crowded").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("key", "start", "starts", "crowded")).alias("found")))
-    pieces = stored(texts.join(listed, "doc_id").mapInPandas(
+              .agg(F.collect_list(F.struct("start", "starts", "key", "crowded")).alias("found")))
+    # Plain arrays reach Python faster than an array of rows.
+    asked = texts.join(listed, "doc_id").select(
+        "doc_id", "text", *[F.col(f"found.{name}").alias(name) for name in ("start", "starts", "key", "crowded")])
+    pieces = stored(asked.mapInPandas(
         cut_out, "doc_id long, start int, key long, crowded boolean, content binary"))
     few = pieces.where("not crowded").drop("crowded")
     tasks = few.count() // STRETCHES_PER_TASK + 1
@@ -178,9 +191,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 def kept_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc, text, ranges in zip(batch["doc_id"], batch["text"], batch["ranges"]):
+        for doc, text, starts, ends in zip(batch["doc_id"], batch["text"], batch["start"], batch["end"]):
             data, kept, at, spans = as_bytes(text), [], 0, 0
-            for start, end in sorted((r["start"], r["end"]) for r in (ranges if ranges is not None else ())):
+            for start, end in sorted(zip(starts.tolist(), ends.tolist())) if starts is not None else ():
                 if start > at or not spans:
                     kept.append(data[at:start])
                     spans += 1
@@ -193,5 +206,6 @@ def kept_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_bytes, kept (the bytes that stay) and n_spans (removed runs)."""
     ranges = repeated_ranges(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    return docs.select("doc_id", "text").join(ranges, "doc_id", "left").mapInPandas(
+    return docs.select("doc_id", "text").join(ranges, "doc_id", "left").select(
+        "doc_id", "text", F.col("ranges.start").alias("start"), F.col("ranges.end").alias("end")).mapInPandas(
         kept_parts, "doc_id long, n_bytes long, kept binary, n_spans long")
