@@ -157,6 +157,14 @@ def matched(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     sets = stored(texts.select("doc_id", "lines", F.split("text", "\n").alias("content"))
                   .select("doc_id", F.explode("lines").alias("line"), "content")
                   .select(*PLACE, F.array_distinct(hashed_words(F.get("content", F.col("line")))).alias("words")))
+    # Long lines need more parity bits; these drop nearly all pairs before any words are sent along.
+    wide = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda part: parity(
+        F.filter("words", lambda word: F.pmod(word, F.lit(8)) == part)))
+    sketches = stored(sets.select(*PLACE, F.size("words").alias("size"), wide.alias("bits")))
+    near = pairs.join(sketches, PLACE).join(sketches.toDF("doc_id0", "line0", "size0", "bits0"), ["doc_id0", "line0"])
+    differ = F.aggregate(F.zip_with("bits", "bits0", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, m: n + m)
+    size, size0 = F.col("size"), F.col("size0")
+    pairs = stored(near.where(differ <= size + size0 - 2 * needed(size, size0, similarity)).select(*PLACE, "doc_id0", "line0"))
     both = pairs.join(sets, PLACE).join(sets.toDF("doc_id0", "line0", "words0"), ["doc_id0", "line0"])
     shared = F.size(F.array_intersect("words", "words0"))
     return stored(both.where(shared >= needed(F.size("words"), F.size("words0"), similarity)).select(*PLACE).distinct())
