@@ -240,11 +240,25 @@ def matched(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
 
 
 def settled_by_heads(nodes: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Places of nodes that match the earliest node with one of their last two prefix words, if many have it."""
-    some = entries(nodes, last_two())
-    heads = some.groupBy("key").agg(F.min(F.struct(*PLACE, "size", "parity", "wide", "at")).alias("head"), F.count("*").alias("n"))
-    heads = stored(heads.where(F.col("n") > CROWD).select("key", "head.*"))
-    return matched(candidates(some, small_side(heads), similarity), lines, similarity)
+    """Places of nodes that match an early node with one of their last two prefix words, if many have it.
+
+    Each round tries the earliest node left of every crowded word, as long as
+    that settles an eighth of the rest; the search finds what rounds leave.
+    """
+    left, settled = entries(nodes, last_two()), nodes.select(*PLACE).limit(0)
+    while True:
+        heads = left.groupBy("key").agg(
+            F.min(F.struct(*PLACE, "size", "parity", "wide", "at")).alias("head"), F.count("*").alias("n"))
+        heads = stored(heads.where(F.col("n") > CROWD).select("key", "head.*"))
+        if heads.isEmpty():
+            return settled
+        left = stored(left.join(small_side(heads.select("key")), "key", "left_semi"))
+        found = matched(candidates(left, small_side(heads), similarity), lines, similarity)
+        settled = settled.union(found)
+        if found.count() * 8 < left.select(*PLACE).distinct().count():
+            return settled
+        left = left.join(small_side(found), PLACE, "left_anti").join(
+            small_side(heads.select("key", *PLACE)), ["key", *PLACE], "left_anti")
 
 
 def settled_by_search(nodes: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
