@@ -29,6 +29,21 @@ def test_short_tag_lists_stay_close_to_the_exact_cosine(spark, sf001, offered, c
     assert sum(good) >= 0.95 * len(exact) and set(near) <= set(exact)
 
 
+def test_channels_find_their_topic_among_many(spark):
+    # Made-up channels: all share a light tag, each topic of 12 three heavy ones; two have only a rare tag in common.
+    weights = [(f"c{topic:02d}-{i:02d}", tag, weight) for topic in range(50) for i in range(12)
+               for tag, weight in (("all", 0.1), *((f"t{topic}-{j}", 0.5 + (i + j) % 3 / 100) for j in range(3)))]
+    weights += [("x", "x only", 1.0), ("x", "rare", 0.1), ("y", "y only", 1.0), ("y", "rare", 0.1)]
+    table = spark.createDataFrame(weights, "channel_id string, tag string, weight double")
+    assert similar.neighbourhoods(table, 60).groupBy("place").count().agg({"count": "max"}).first()[0] <= 120
+    found = defaultdict(list)
+    for channel, other, cosine in similar.most_similar(table, together=60).collect():
+        found[channel].append((other, round(cosine, 6)))
+    assert found.pop("x") == [("y", 0.01)] and found.pop("y") == [("x", 0.01)]
+    assert len(found) == 600 and all(len({o for o, _ in others}) == 10 for others in found.values())
+    assert all(other[:3] == channel[:3] != other for channel, others in found.items() for other, _ in others)
+
+
 def test_compacted_landing_gives_the_same_reports(spark, tmp_path, sf0001):
     whole = read_landing(spark, sf0001)
     counts = {r.source: r for r in compact_landing(whole, str(tmp_path / "once")).collect()}

@@ -32,7 +32,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tubelens.llm.text import small_side, stored
+from tubelens.llm.text import small_side
+from tubelens.session import stored
 
 SIMILARITY = 0.8
 # Words are counted by so many hash buckets, as logarithms that fit a byte each.

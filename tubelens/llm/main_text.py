@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tubelens.llm.text import stored
+from tubelens.session import stored
 
 # An element is template if it is on so many pages of the host, and on this share of them.
 TEMPLATE_PAGES = 5

@@ -28,7 +28,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tubelens.llm.text import let, small_side, stored, words
+from tubelens.llm.text import let, small_side, words
+from tubelens.session import stored
 
 SHINGLE = 5
 SIMILARITY = 0.8

@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tubelens.llm.text import small_side, stored
+from tubelens.llm.text import small_side
+from tubelens.session import stored
 
 LENGTH, GRAM = 100, 32
 STRETCHES_PER_TASK = 20_000

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tubelens.session import checkpoint_root
-
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Everything in ASCII but digits and letters separates words; every character
@@ -55,10 +51,3 @@ def let(value: Column, body) -> Column:
 def small_side(rows: DataFrame, most: int = 500_000) -> DataFrame:
     """``rows``, marked for broadcasting if they are counted to be at most ``most``; for narrow rows only."""
     return F.broadcast(rows) if rows.count() <= most else rows
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """``rows``, computed once and kept as compressed columns in the shared checkpoint folder."""
-    path = f"{checkpoint_root(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
