@@ -31,6 +31,24 @@ def test_personal_data_spans(spark):
     assert found == {0: [("email", 5, 21), ("phone", 25, 42)], 1: [("card", 5, 24), ("ip", 29, 37)], 2: [], 3: [], 4: []}
 
 
+def test_likely_spans_are_learned_from_every_candidate(spark, monkeypatch):
+    # Made-up candidates, certain where their first feature is 1.
+    learned = []
+
+    class Counting(personal_data.GBTClassifier):
+        def fit(self, rows):
+            learned.append(rows.count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Counting)
+    scanned = spark.range(30_000).select(F.col("id").alias("row"), F.expr(
+        "array(struct('ip' AS kind, 0 AS start, 7 AS end, id % 2 = 0 AS certain, "
+        "array(double(id % 2 = 0 OR id = 1), double(id % 7)) AS features))").alias("proposed"))
+    assert {r.row for r in personal_data.likely_spans(scanned).collect()} == {1}
+    every_fourth = scanned.where(F.pmod(F.xxhash64("row"), F.lit(4)) == 0).count()
+    assert learned == [30_000 - every_fourth]
+
+
 def test_contamination_counts_words_inside_windows(spark):
     item = sentence(1, 12)
     texts = ["Before " + item.upper() + " after", sentence(2), "short item here", "", None, item[:30]]

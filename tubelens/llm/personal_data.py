@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_CANDIDATES = 20_000
 PRECISION = 0.95
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -127,16 +126,16 @@ def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def likely_spans(scanned: DataFrame) -> DataFrame:
     """Per row id, the proposals that the boosted trees accept (none if there is nothing to learn)."""
     listed = scanned.select("row", F.explode("proposed").alias("p")).select("row", "p.*")
-    sample = (listed.orderBy(F.xxhash64("row", "kind", "start")).limit(SAMPLE_CANDIDATES)
-              .select(F.col("certain").cast("double").alias("label"), array_to_vector("features").alias("features"),
-                      (F.pmod(F.xxhash64("row"), F.lit(4)) == 0).alias("held_out"))).checkpoint()
-    sizes = {(r["label"], r["held_out"]): r["count"] for r in sample.groupBy("label", "held_out").count().collect()}
+    # Three quarters of all candidates are learned from, the others set the threshold.
+    known = listed.select(F.col("certain").cast("double").alias("label"), array_to_vector("features").alias("features"),
+                          (F.pmod(F.xxhash64("row"), F.lit(4)) == 0).alias("held_out"))
+    sizes = {(r["label"], r["held_out"]): r["count"] for r in known.groupBy("label", "held_out").count().collect()}
     empty = listed.where(F.lit(False)).select("row", "kind", "start", "end", F.lit(0.0).alias("chance"))
     if min(sizes.get((label, False), 0) for label in (0.0, 1.0)) < 10:
         return empty
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=5).fit(sample.where(~F.col("held_out")).coalesce(1))
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=5).fit(known.where(~F.col("held_out")))
     chance = vector_to_array("probability")[1]
-    tried = model.transform(sample.where("held_out")).groupBy(F.floor(chance * 50).alias("band")).agg(
+    tried = model.transform(known.where("held_out")).groupBy(F.floor(chance * 50).alias("band")).agg(
         F.sum("label").alias("right"), F.count("*").alias("rows")).orderBy(F.desc("band")).collect()
     threshold, right, rows = None, 0.0, 0
     for band in tried:
