@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,6 +175,18 @@ def test_near_copies_find_every_link_of_a_family(spark, size):
     assert found == {i: (0, n) for i, n in enumerate(want)}
 
 
+@pytest.mark.parametrize("count", [0, 1, near_copies.COMMON])
+def test_near_copies_do_not_depend_on_shingle_counts(spark, monkeypatch, count):
+    base = sentence(12, 150).split()
+    docs = documents(spark, [" ".join(base[i:i + 100] + [f"end{i}"]) for i in range(40)])
+    found = {tuple(r) for r in near_copies.near_copies(docs).select("doc_id", "class_id", "n_links").collect()}
+    every = sorted(r[0] for r in docs.select(F.explode(near_copies.shingles(F.col("text")))).distinct().collect())
+    some = np.array(every[::2] if count else [], dtype=np.int64)
+    monkeypatch.setattr(near_copies, "shingle_ranks", lambda texts: (some, np.full(len(some), count)))
+    assert {tuple(r) for r in near_copies.near_copies(docs).select("doc_id", "class_id", "n_links").collect()} == found
+    assert {n for _, _, n in found} != {0}
+
+
 def test_toxicity_separates_marked_texts(spark):
     # "grumblefoe" stands in for an insult.
     texts = [sentence(i) + (" grumblefoe" if i % 4 == 0 else "") for i in range(200)] + ["", None]
