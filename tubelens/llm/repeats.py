@@ -21,8 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tubelens.llm.text import small_side
-from tubelens.session import stored
+from tubelens.session import stored, stored_result
 
 LENGTH, GRAM = 100, 32
 STRETCHES_PER_TASK = 20_000
@@ -157,14 +156,23 @@ def later_strings_of_crowds(pieces: DataFrame) -> DataFrame:
         "doc_id", "start", (F.col("start") + LENGTH).alias("end"))
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """Byte ranges [start, end) covered by repeated strings: doc_id, start, end; they may overlap."""
-    texts = docs.select("doc_id", "text")
+@stored_result
+def recurring_stretches(texts: DataFrame) -> DataFrame:
+    """The stretches that may hold a repeated string.
+
+    Most keys occur once, with a gram that does not recur: no string with them is repeated.
+    """
     every = stored(texts.mapInPandas(
         keyed, "doc_id long, key long, start int, starts int, recurs boolean, digest long"))
-    # Most keys occur once, with a gram that does not recur: no string with them is repeated.
     keys = every.groupBy("key").agg(F.count("*").alias("n"), F.max("recurs").alias("recurs")).where("n > 1 or recurs")
-    found = stored(every.join(small_side(keys.select("key")), "key", "left_semi"))
+    return every.join(stored(keys.select("key")), "key", "left_semi")
+
+
+@stored_result
+def repeated_ranges(docs: DataFrame) -> DataFrame:
+    """Byte ranges [start, end) covered by repeated strings: doc_id, start, end; they may overlap."""
+    texts = docs.select("doc_id", "text")
+    found = recurring_stretches(texts)
     place = F.struct("doc_id", "start")
     distinct = stored(found.groupBy("key", "digest", "starts").agg(
         F.min(place).alias("first"), F.count("*").alias("n"), F.max("recurs").alias("recurs")))
