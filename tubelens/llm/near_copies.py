@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tubelens.llm.text import let, small_side, words
-from tubelens.session import stored
+from tubelens.session import stored, stored_result
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -248,7 +248,9 @@ def links_of_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> Data
                 .where(~F.coalesce(F.col("left_family") == F.col("right_family"), F.lit(False)))
                 .where(similar(F.least("left_size", "right_size"), F.col("left_size") + F.col("right_size"), similarity)))
     left = stored(promising(compared, similarity))
-    found = sets.select("doc_id", "shingles")
+    # Only what is left to verify needs its shingles shuffled.
+    wanted = left.select(F.explode(F.array("first", "second")).alias("doc_id")).distinct()
+    found = sets.join(small_side(wanted), "doc_id", "left_semi").select("doc_id", "shingles")
     both = left.join(found.toDF("first", "a"), "first").join(found.toDF("second", "b"), "second")
     links = both.where(similar(F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b"), similarity))
     ends = F.array(F.struct(F.col("first").alias("node"), F.col("second").alias("reached")),
@@ -276,6 +278,7 @@ def similar_nodes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     return links_of_pairs(pairs, sets, similarity).union(links_in_families(sets, similarity))
 
 
+@stored_result
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Per document (doc_id, text): class_id, n_links and n_copies.
 
