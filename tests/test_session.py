@@ -8,6 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from tubelens.llm import lines, near_copies, repeats
 from tubelens.session import checkpoint_root, stored, stored_result
 
 
@@ -63,3 +64,13 @@ def test_shuffle_files_go_with_the_query_that_wrote_them(spark):
         time.sleep(0.2)
     assert len(left) <= 1
     assert spark.conf.get(setting, None) == before
+
+
+@pytest.mark.parametrize("operator", [near_copies.near_copies, lines.drop_repeated_lines, repeats.remove_repeats])
+def test_text_operators_leave_one_stored_table(spark, operator):
+    # Made-up texts: two copies, one with a word changed, one of its own.
+    text = " ".join(f"word{n}" for n in range(60))
+    docs = spark.createDataFrame(enumerate([text, text, text.replace("word59", "end"), "something else"]), "doc_id long, text string")
+    before = folders(spark)
+    assert operator(docs).count() == 4
+    assert len(folders(spark) - before) == 1

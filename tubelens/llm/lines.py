@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tubelens.llm.text import small_side
-from tubelens.session import stored
+from tubelens.session import stored, stored_result
 
 SIMILARITY = 0.8
 # Words are counted by so many hash buckets, as logarithms that fit a byte each.
@@ -278,6 +278,7 @@ def settled_by_search(nodes: DataFrame, lines: DataFrame, similarity: float) ->
     return found.union(matched(candidates(small_side(asking), every, similarity), lines, similarity))
 
 
+@stored_result
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The lines to remove: doc_id and line (from 0)."""
     docs = docs.select("doc_id", "text")
