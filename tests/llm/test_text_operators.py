@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -187,6 +188,21 @@ def test_near_copies_do_not_depend_on_shingle_counts(spark, monkeypatch, count):
     assert {n for _, _, n in found} != {0}
 
 
+def test_toxicity_holds_few_words_at_once(monkeypatch):
+    class Long:
+        def compress(self, window):
+            return window
+
+    monkeypatch.setattr(toxicity, "compressor", lambda content, table_log: Long())
+    texts = (" ".join(f"w{n}" for n in range(at, at + 1000)) for at in range(0, 700_000, 1000))  # made-up words
+    tracemalloc.start()
+    try:
+        assert not any(toxicity.ToxicityModel(b"bad", b"good").savings(texts))
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_toxicity_separates_marked_texts(spark):
     # "grumblefoe" stands in for an insult.
     texts = [sentence(i) + (" grumblefoe" if i % 4 == 0 else "") for i in range(200)] + ["", None]

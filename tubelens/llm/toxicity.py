@@ -18,8 +18,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ THRESHOLD = 0.7
 # make even short windows comparable.
 LEAD, TAIL = b"0123456789abcdefghijklmnopqrstuvwxyz.", b"~~~~~~~~~"
 PUNCTUATION = "!?.,;:*%$&#|()[]{}'\"-_~<>/\\=+"
-KNOWN_WORDS = 1_000_000
+# Words looked up so far; a text has hundreds of new ones, so their number is bounded.
+KNOWN_WORDS = 300_000
 
 
 def compressor(content: bytes, table_log: int) -> zstandard.ZstdCompressor:
@@ -150,23 +152,24 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
 
 def with_savings(texts: DataFrame, model: ToxicityModel, kept: str) -> DataFrame:
     """The columns named in ``kept`` (a schema string) and the ``saved`` bytes of each row's ``text``."""
-    names = [part.split()[0] for part in kept.split(",")]
+    types = dict(part.split() for part in kept.split(","))
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
 
         def each() -> Iterator[str | None]:
             for batch in batches:
                 held.append(batch)
-                yield from batch["text"]
+                yield from (text.as_py() for text in batch["text"])
 
         saved = model.savings(each())
         for first in saved:
             batch = held.pop()
-            values = [first, *(next(saved) for _ in range(len(batch) - 1))]
-            yield batch[names].assign(saved=values)
+            values = pa.array([first, *islice(saved, batch.num_rows - 1)], pa.int32())
+            yield pa.RecordBatch.from_arrays([*[batch[name] for name in types], values], [*types, "saved"])
 
-    return texts.select(*names, "text").mapInPandas(rows, f"{kept}, saved int")
+    return texts.select(*[F.col(name).cast(kind) for name, kind in types.items()], "text").mapInArrow(
+        rows, f"{kept}, saved int")
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
