@@ -103,6 +103,15 @@ def test_repeated_lines_match_brute_force(spark, monkeypatch, frequent):
         for i, text in enumerate(texts)}
 
 
+def test_shares_of_the_line_keys_split_them_up(spark):
+    # Two made-up lines: five rare and five frequent words, and rare words alone.
+    nodes = spark.createDataFrame([(1, list(range(10, 20)), 5), (2, list(range(30, 38)), 8)], "line int, prefix array<long>, rare int")
+    shares = [[tuple(r) for r in nodes.select("line", F.inline(lines.all_keys(share))).collect()] for share in range(lines.SHARES)]
+    found = [key for share in shares for key in share]
+    assert len(found) == len(set(found)) == 5 + 5 * 4 // 2 + 8
+    assert max(map(len, shares)) <= len(found) / 2
+
+
 def test_main_text_drops_roles_and_templates(spark):
     page = ("<html><head><title>t</title></head><body><nav>menu</nav><div>Shop {n}<div>Every page says this</div></div>"
             "<p>Text &amp; <b>more</b>\n {n}</p><script>var a='</p>'</script><footer>end</footer></body></html>")

@@ -21,8 +21,8 @@ become empty; ``doc_id`` identifies a row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
 from itertools import pairwise
 from math import log2
 
@@ -42,6 +42,8 @@ FREQUENT = 512
 # Lines of more words carry more parity bits; prefix words of more lines have a head.
 LONG = 100
 CROWD = 64
+# The search goes through its keys in so many shares, one after another.
+SHARES = 4
 # Texts are cut into words by so many bytes at a time.
 PIECE = 2**19
 # An odd number with well spread bits.
@@ -218,13 +220,16 @@ def last_two() -> Column:
                        lambda word, at: F.struct((before + at).alias("at"), word.alias("key")))
 
 
-def all_keys() -> Column:
-    """Rare words of the prefix alone, frequent ones in pairs."""
-    alone = F.transform(F.slice("prefix", F.lit(1), F.col("rare")),
-                        lambda word, at: F.struct(at.alias("at"), word.alias("key")))
+def all_keys(share: int) -> Column:
+    """Rare words of the prefix alone, frequent ones in pairs; those whose (first) word falls to the share."""
+    def ours(word: Column) -> Column:
+        return word % SHARES == share
+
+    alone = F.filter(F.transform(F.slice("prefix", F.lit(1), F.col("rare")),
+                                 lambda word, at: F.struct(at.alias("at"), word.alias("key"))), lambda entry: ours(entry.key))
     frequent = F.slice("prefix", F.col("rare") + 1, F.size("prefix"))
     pairs = F.transform(frequent, lambda word, at: F.transform(
-        F.slice(frequent, at + 2, F.size("prefix")),
+        F.slice(frequent, at + 2, F.when(ours(word), F.size("prefix")).otherwise(0)),
         lambda other: F.struct((F.col("rare") + at).alias("at"), F.xxhash64(word, other).alias("key"))))
     # Where all the prefix is rare, its last word is the one added for pairs.
     return F.when(F.size(frequent) < 2, alone).otherwise(F.concat(alone, F.flatten(pairs)))
@@ -262,20 +267,38 @@ def settled_by_heads(nodes: DataFrame, lines: DataFrame, similarity: float) -> D
             small_side(heads.select("key", *PLACE)), ["key", *PLACE], "left_anti")
 
 
+def searched(find: Callable[[int], DataFrame]) -> DataFrame:
+    """What ``find`` returns for all shares of the keys; the shuffle files of one share go before the next starts."""
+    return reduce(DataFrame.union, [stored(find(share)) for share in range(SHARES)])
+
+
 def settled_by_search(nodes: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Places of nodes that match any earlier node.
 
     Every node first tries its likeliest candidate, so a large group costs a row
     per node; only those that fail with it and have others try them all.
     """
-    place, every = F.struct("doc_id0", "line0"), entries(nodes, all_keys())
-    likeliest = stored(candidates(every, every, similarity).groupBy(*PLACE).agg(
-        F.min(F.struct(differing().alias("differ"), "doc_id0", "line0")).alias("best"),
-        (F.min(place) != F.max(place)).alias("others")).select(*PLACE, "best.doc_id0", "best.line0", "others"))
+    place = F.struct("doc_id0", "line0")
+
+    def likeliest_of(share: int) -> DataFrame:
+        every = entries(nodes, all_keys(share))
+        return candidates(every, every, similarity).groupBy(*PLACE).agg(
+            F.min(F.struct(differing().alias("differ"), "doc_id0", "line0")).alias("best"),
+            F.min(place).alias("first"), F.max(place).alias("last"))
+
+    likeliest = stored(searched(likeliest_of).groupBy(*PLACE).agg(
+        F.min("best").alias("best"), (F.min("first") != F.max("last")).alias("others")).select(
+        *PLACE, "best.doc_id0", "best.line0", "others"))
     found = matched(likeliest, lines, similarity)
     left = stored(likeliest.where("others").select(*PLACE).join(small_side(found), PLACE, "left_anti"))
-    asking = stored(entries(nodes.join(small_side(left), PLACE, "left_semi"), all_keys()))
-    return found.union(matched(candidates(small_side(asking), every, similarity), lines, similarity))
+    asking = stored(nodes.join(small_side(left), PLACE, "left_semi"))
+
+    def pairs_of(share: int) -> DataFrame:
+        keys = all_keys(share)
+        return candidates(small_side(entries(asking, keys)), entries(nodes, keys), similarity).select(
+            *PLACE, "doc_id0", "line0").distinct()
+
+    return found.union(matched(searched(pairs_of), lines, similarity))
 
 
 @stored_result
