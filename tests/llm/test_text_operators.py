@@ -112,6 +112,20 @@ def test_shares_of_the_line_keys_split_them_up(spark):
     assert max(map(len, shares)) <= len(found) / 2
 
 
+def test_texts_stay_in_place_when_few_documents_go(spark):
+    # "grumblefoe" stands in for an insult.
+    docs = documents(spark, [sentence(i) + " grumblefoe" * (i % 4 == 0) for i in range(120)] + [sentence(1)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")).where("doc_id < 120")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for left, n in ((toxicity.drop_toxic(docs, toxicity.fit(docs, labels)), 91), (near_copies.keep_first_copies(docs), 120)):
+            assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+            assert left.count() == n
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_main_text_drops_roles_and_templates(spark):
     page = ("<html><head><title>t</title></head><body><nav>menu</nav><div>Shop {n}<div>Every page says this</div></div>"
             "<p>Text &amp; <b>more</b>\n {n}</p><script>var a='</p>'</script><footer>end</footer></body></html>")

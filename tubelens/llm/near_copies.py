@@ -303,4 +303,4 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 def keep_first_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest doc_id."""
     later = near_copies(docs, similarity).where("doc_id <> class_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(small_side(later), "doc_id", "left_anti").select(*docs.columns)

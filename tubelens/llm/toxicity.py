@@ -25,6 +25,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tubelens.llm.text import small_side
+from tubelens.session import stored
+
 SAMPLE_ROWS = 16_000
 ORDINARY_WINDOWS = 20_000
 ORDINARY_BYTES = 8 * 1024
@@ -136,7 +139,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    listed = docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("words", words)
+    listed = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("words", words)
     fours = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - 3)),
                         lambda i: F.xxhash64(F.slice("words", i, F.lit(4))))
     sample = listed.withColumn("copy", F.array_min(fours)).dropDuplicates(["copy"]).checkpoint()
@@ -181,5 +184,5 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the documents scored at ``threshold`` or above; columns stay as they are."""
-    scores = score_documents(docs, model).where(F.col("score") >= threshold).select("doc_id")
-    return docs.join(scores.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    toxic = stored(score_documents(docs, model).where(F.col("score") >= threshold).select("doc_id").distinct())
+    return docs.join(small_side(toxic), "doc_id", "left_anti").select(*docs.columns)
